@@ -1,0 +1,44 @@
+"""Every job with reference SQL gives the same rows as DuckDB on the same tables.
+
+Runs on sf0.001 and on the ``odd`` tables (nulls, repeated rows, repeated keys).
+"""
+
+import os
+
+import pytest
+
+from conftest import data_dir
+from oracle import assert_matches
+from salescast.plans import ledger_jobs as L
+from salescast.plans import sales_jobs as S
+
+CASES = [
+    ("current_invoice_lines", L.current_invoice_lines, L.CURRENT_INVOICE_LINES_SQL),
+    ("duplicate_line_report", L.duplicate_line_report, L.DUPLICATE_LINE_REPORT_SQL),
+    ("bs_period_assignment", L.bs_period_assignment, L.BS_PERIOD_ASSIGNMENT_SQL),
+    ("invoice_line_validation", L.invoice_line_validation, L.INVOICE_LINE_VALIDATION_SQL),
+    ("late_entry_report", L.late_entry_report, L.LATE_ENTRY_REPORT_SQL),
+    ("deleted_share_report", L.deleted_share_report, L.DELETED_SHARE_REPORT_SQL),
+    ("invoice_totals", L.invoice_totals, L.INVOICE_TOTALS_SQL),
+    ("monthly_sales_extract", S.monthly_sales_extract, S.MONTHLY_SALES_EXTRACT_SQL),
+    ("company_monthly_sales", S.company_monthly_sales, S.COMPANY_MONTHLY_SALES_SQL),
+    ("reporting_group_monthly_sales", S.reporting_group_monthly_sales, S.REPORTING_GROUP_MONTHLY_SALES_SQL),
+    ("outlet_monthly_series", S.outlet_monthly_series, S.OUTLET_MONTHLY_SERIES_SQL),
+    ("fiscal_year_totals", S.fiscal_year_totals, S.FISCAL_YEAR_TOTALS_SQL),
+    ("year_over_year_growth", S.year_over_year_growth, S.YEAR_OVER_YEAR_GROWTH_SQL),
+    ("top_outlets_by_fiscal_year", S.top_outlets_by_fiscal_year, S.TOP_OUTLETS_BY_FISCAL_YEAR_SQL),
+    ("monthly_active_customers", S.monthly_active_customers, S.MONTHLY_ACTIVE_CUSTOMERS_SQL),
+]
+
+LOOSE = {"top_outlets_by_fiscal_year"}
+
+DATASETS = [d for d in ("sf0.001", "odd") if os.path.isdir(data_dir(d))]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, dataset, name, job, sql):
+    path = data_dir(dataset)
+    # Sums of doubles depend on addition order in the last digits.
+    digits = 8 if name in LOOSE else 9
+    assert_matches(job(spark, path), sql, path, digits=digits)
