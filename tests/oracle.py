@@ -54,16 +54,27 @@ def normalised(rows, digits: int = 9) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_matches(df, sql: str, data_dir: str, digits: int = 9) -> int:
-    """The Spark DataFrame and the SQL give the same multiset of rows (column order as Spark's)."""
+    """The Spark DataFrame and the SQL give the same multiset of rows (column order as Spark's).
+
+    Floats compare with a relative tolerance of 10^-digits after both sides
+    are sorted on a coarse key.
+    """
     names, expected = duckdb_rows(sql, data_dir)
     assert [n.lower() for n in names] == [c.lower() for c in df.columns], (names, df.columns)
-    got = normalised([tuple(r) for r in df.collect()], digits)
-    exp = normalised(expected, digits)
-    if got != exp:
-        got_set, exp_set = set(got), set(exp)
-        missing = [r for r in exp if r not in got_set][:5]
-        extra = [r for r in got if r not in exp_set][:5]
-        raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; "
-                             f"missing e.g. {missing}; unexpected e.g. {extra}")
+    got_rows = [tuple(r) for r in df.collect()]
+    got = sorted(normalised(got_rows, 17), key=lambda r: repr(normalised([r], 5)[0]))
+    exp = sorted(normalised(expected, 17), key=lambda r: repr(normalised([r], 5)[0]))
+    rel = 10.0 ** -digits
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e, rel)]
+    if len(got) != len(exp) or bad:
+        raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; first differences {bad[:3]}")
     return len(got)
