@@ -109,10 +109,10 @@ def attach_local_month(df: DataFrame, lookup: CalendarLookup, date_col: str = "s
     measured in ``calendar_lookup``; it is broadcast below the limit, so the
     fact table is never shuffled for this join.
     """
-    days = lookup.days.select(F.col("day").alias("_day"), *columns)
+    days = lookup.days.select(F.col("day").alias("_cal_day"), *columns)
     if lookup.n_days <= BROADCAST_DAYS_LIMIT:
         days = F.broadcast(days)
-    return df.join(days, F.col(date_col) == F.col("_day"), how).drop("_day")
+    return df.join(days, F.col(date_col) == F.col("_cal_day"), how).drop("_cal_day")
 
 
 def live(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from conftest import data_dir
 from oracle import assert_matches
 from salescast.plans import ledger_jobs as L
 from salescast.plans import feature_jobs as FJ
+from salescast.plans import question_jobs as Q
 from salescast.plans import sales_jobs as S
 from salescast.plans import series_jobs as SJ
 
@@ -51,10 +52,17 @@ CASES = [
     ("contiguous_folds", FJ.contiguous_folds, FJ.CONTIGUOUS_FOLDS_SQL),
     ("minmax_scaling", FJ.minmax_scaling, FJ.MINMAX_SCALING_SQL),
     ("seasonal_difference_forecast", FJ.seasonal_difference_forecast, FJ.SEASONAL_DIFFERENCE_FORECAST_SQL),
+    ("latest_forecast_run", Q.latest_forecast_run, Q.LATEST_FORECAST_RUN_SQL),
+    ("forecast_vs_actual", Q.forecast_vs_actual, Q.FORECAST_VS_ACTUAL_SQL),
+    ("published_forecast_accuracy", Q.published_forecast_accuracy, Q.PUBLISHED_FORECAST_ACCURACY_SQL),
+    ("published_model_comparison", Q.published_model_comparison, Q.PUBLISHED_MODEL_COMPARISON_SQL),
+    ("forecast_revision_drift", Q.forecast_revision_drift, Q.FORECAST_REVISION_DRIFT_SQL),
+    ("forecast_range_answers", Q.forecast_range_answers, Q.FORECAST_RANGE_ANSWERS_SQL),
 ]
 
 LOOSE = {"top_outlets_by_fiscal_year", "rolling_window_stats", "training_feature_table",
-         "serving_feature_table", "trailing_state"}
+         "serving_feature_table", "trailing_state", "published_forecast_accuracy",
+         "published_model_comparison", "forecast_range_answers"}
 
 DATASETS = [d for d in ("sf0.001", "odd") if os.path.isdir(data_dir(d))]
 
