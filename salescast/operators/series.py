@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions import periods as P
 from salescast.functions.values import plain_double_text
+from salescast.session import ship_package
 
 CLEAN_COLUMNS = ["series_id", "period", "company_code", "sales", "loaded_at"]
 
@@ -176,6 +177,7 @@ def trailing_state(clean: DataFrame, keys="series_id") -> DataFrame:
 def history_payload(clean: DataFrame, keys="series_id") -> DataFrame:
     """Each series as parallel text arrays: ``YYYY-Name`` labels and sales as plain decimals."""
     k = _keys(keys)
+    ship_package(clean.sparkSession)
     texts = clean.select(*k, "period", P.display_label("period", "history").alias("_label"),
                          plain_double_text(F.col("sales")).alias("_text"))
     grouped = texts.groupBy(*k).agg(

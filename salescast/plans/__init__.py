@@ -1,0 +1 @@
+"""Jobs: each takes a session and an input folder and returns a result DataFrame."""

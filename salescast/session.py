@@ -86,3 +86,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf).exists(hpath)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run Python inside tasks (pandas UDFs, ``mapInPandas``) pickle
+    functions by module name, so executors need the package.  When it is not
+    installed there, a zip of it is added to the session's Python files.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    target_dir = join_path(root, "salescast", "pyfiles", uuid.uuid4().hex[:12])
+    if is_local_path(target_dir):
+        os.makedirs(local_path(target_dir), exist_ok=True)
+        archive = os.path.join(local_path(target_dir), "salescast.zip")
+    else:
+        archive = os.path.join(tempfile.mkdtemp(prefix="salescast-zip-"), "salescast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
