@@ -151,8 +151,11 @@ def validate_lines(current: DataFrame, companies: DataFrame, lookup: CalendarLoo
 
 def late_entries(lines: DataFrame, lookup: CalendarLookup) -> DataFrame:
     """Per company and local month: live original entries, and those entered after the month closed."""
-    originals = (lines.filter(F.col("revision") == 1).dropDuplicates(["line_id", "revision"]))
-    kept = live(originals).filter(F.col("company_code").isNotNull() & F.col("sales_date").isNotNull())
+    # Copies of a (line_id, revision) are identical, so filtering before the
+    # de-duplication gives the same rows and lets the filters reach the scan.
+    originals = live(lines.filter(F.col("revision") == 1)).filter(
+        F.col("company_code").isNotNull() & F.col("sales_date").isNotNull())
+    kept = originals.dropDuplicates(["line_id", "revision"])
     kept = attach_local_month(kept, lookup, how="inner", columns=("period", "month_last_day"))
     days_late = F.datediff(F.to_date("entered_at"), F.col("month_last_day"))
     late = days_late > 0

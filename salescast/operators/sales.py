@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.periods import fiscal_year, period_month, period_year
-from salescast.functions.values import decimal_sum, line_value, safe_ratio
+from salescast.functions.periods import add_months_label, fiscal_year, period_month, period_year
+from salescast.functions.values import decimal_sum, line_value
 from salescast.operators.ledger import CalendarLookup, attach_local_month, broadcast_if_small, live
 
 
@@ -84,7 +84,6 @@ def fiscal_year_totals(monthly: DataFrame) -> DataFrame:
 
 def year_over_year(monthly: DataFrame) -> DataFrame:
     """Each (company, period) against the same company's month exactly twelve months before."""
-    from salescast.functions.periods import add_months_label
     prev = monthly.select("company_code", add_months_label("period", 12).alias("period"),
                           F.col("sales").alias("prev_sales"))
     out = monthly.join(prev, ["company_code", "period"], "inner")
@@ -141,6 +140,3 @@ def line_value_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFram
             .select("company_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
 
-
-def deleted_ratio(n_deleted, n_lines):
-    return safe_ratio(n_deleted, n_lines)

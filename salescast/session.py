@@ -101,21 +101,27 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    target_dir = join_path(root, "salescast", "pyfiles", uuid.uuid4().hex[:12])
-    if is_local_path(target_dir):
-        os.makedirs(local_path(target_dir), exist_ok=True)
-        archive = os.path.join(local_path(target_dir), "salescast.zip")
-    else:
-        archive = os.path.join(tempfile.mkdtemp(prefix="salescast-zip-"), "salescast.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = join_path(checkpoint_root(spark), "salescast", "pyfiles", uuid.uuid4().hex[:12], "salescast.zip")
+    if is_local_path(archive):
+        os.makedirs(os.path.dirname(local_path(archive)), exist_ok=True)
+        with open(local_path(archive), "wb") as fh:
+            fh.write(buffer.getvalue())
+    else:
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(archive)
+        out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+        out.write(bytearray(buffer.getvalue()))
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
