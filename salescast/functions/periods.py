@@ -139,3 +139,8 @@ def alias_map() -> Column:
     for alias, month in MONTH_ALIASES.items():
         items += [F.lit(alias), F.lit(month)]
     return F.create_map(*items)
+
+
+def period_key(date_col) -> Column:
+    """``YYYY-MM`` of a date (for calendars whose labels follow the date's own months)."""
+    return F.date_format(_col(date_col), "yyyy-MM")

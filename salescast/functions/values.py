@@ -47,3 +47,8 @@ def plain_double_text(values: pd.Series) -> pd.Series:
             return "Infinity" if x > 0 else "-Infinity"
         return np.format_float_positional(float(x), unique=True, trim="0")
     return pd.Series([fmt(x) for x in values], index=values.index, dtype=object)
+
+
+def rescale_units(value, divisor: float) -> Column:
+    """Sales in larger units, for example thousands, as double."""
+    return _col(value).cast("double") / F.lit(float(divisor))

@@ -36,10 +36,15 @@ def parse_labels(raw: DataFrame) -> DataFrame:
 
 
 def latest_loads(parsed: DataFrame) -> DataFrame:
-    """Per (series_id, clean_period), the row of the latest load; exact repeats collapse."""
+    """Per (series_id, clean_period), the row of the latest load; exact repeats collapse.
+
+    The rows are hash-partitioned by ``series_id`` alone, which also satisfies
+    this window's (series_id, period) clustering, so the per-series feature
+    windows that follow reuse the same exchange instead of shuffling again.
+    """
     w = Window.partitionBy("series_id", "clean_period").orderBy(
         F.col("loaded_at").desc(), F.col("period"), F.col("sales").desc_nulls_last())
-    return (parsed.filter(F.col("clean_period").isNotNull())
+    return (parsed.filter(F.col("clean_period").isNotNull()).repartition("series_id")
             .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn"))
 
 
@@ -196,3 +201,35 @@ def future_periods(clean: DataFrame, horizon: int = 6, keys="series_id") -> Data
     return grid.select(*k, F.col("step").cast("int"), period.alias("period"),
                        F.floor((F.col("_last") + F.col("step")) / 12).cast("int").alias("year"),
                        month.alias("month"), P.quarter_of(month).alias("quarter"))
+
+
+def sort_series(df: DataFrame, fiscal: bool = False, keys="series_id") -> DataFrame:
+    """Output order: by series and period, or by series, fiscal year and fiscal position."""
+    k = _keys(keys)
+    if not fiscal:
+        return df.orderBy(*k, "period")
+    year, month = P.period_year("period"), P.period_month("period")
+    return df.orderBy(*k, P.fiscal_year(year, month), P.fiscal_position(month))
+
+
+def head(clean: DataFrame, n: int, keys="series_id") -> DataFrame:
+    """The first ``n`` rows of each series by period."""
+    w = Window.partitionBy(*_keys(keys)).orderBy("period")
+    return clean.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+
+
+def extend_series(history: DataFrame, future: DataFrame) -> DataFrame:
+    """History followed by future rows; columns absent on one side become NULL."""
+    return history.unionByName(future, allowMissingColumns=True)
+
+
+def actual_vs_forecast(actuals: DataFrame, predictions: DataFrame, models: list[str],
+                       keys="series_id") -> DataFrame:
+    """Actual sales and each model's prediction side by side per series and period.
+
+    ``predictions`` is long (keys, period, model, prediction); pivoting on the
+    given model names keeps the output schema fixed and the pivot one aggregate.
+    """
+    k = _keys(keys)
+    wide = predictions.groupBy(*k, "period").pivot("model", models).agg(F.first("prediction"))
+    return actuals.select(*k, "period", F.col("sales").alias("actual")).join(wide, [*k, "period"], "left")

@@ -79,6 +79,18 @@ def scaled_rows(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler
     return out.drop(*[f"{c}__z" for c in [*spec.features, spec.target]])
 
 
+# Rows per partition for tree training: enough to keep tasks busy on large
+# inputs, few enough partitions that per-round scheduling stays small on small ones.
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(data: DataFrame) -> DataFrame:
+    """Repartition training rows to about ``ROWS_PER_PARTITION`` rows per partition."""
+    n = data.count()
+    target = max(1, -(-n // ROWS_PER_PARTITION))
+    return data.repartition(target) if target != data.rdd.getNumPartitions() else data
+
+
 def fit_scaler(train: DataFrame, spec: FeatureSpec) -> scaling.SeriesScaler:
     """Per-series z-scoring of every feature (calendar parts too) and the target."""
     return scaling.fit_standard(train, [*spec.features, spec.target], list(spec.keys))
@@ -124,7 +136,7 @@ def fit_bundle(train: DataFrame, spec: FeatureSpec, params, scaler: scaling.Seri
                ) -> ModelBundle:
     """Fit a pooled forest (``ForestParams``) or boosted ensemble (``BoostingParams``)."""
     scaler = scaler or fit_scaler(train, spec)
-    data = scaled_rows(train, spec, scaler).select("features", "label").persist()
+    data = sized(scaled_rows(train, spec, scaler).select("features", "label")).persist()
     try:
         model = params.estimator().fit(data)
     finally:
