@@ -170,9 +170,10 @@ def selected_lag_values(clean: DataFrame, lags: list[int], keys="series_id") ->
         return clean.sparkSession.createDataFrame([], schema)
     indexed = clean.withColumn("midx", P.month_index("period"))
     w = ordered(keys)
-    pairs = F.array(*[F.struct(F.lit(int(k)).alias("lag"), F.lag("sales", int(k)).over(w).alias("value"))
-                      for k in sorted(lags)])
-    return (indexed.select(*_keys(keys), "period", F.explode(pairs).alias("_p"))
+    ks = sorted(int(k) for k in lags)
+    wide = indexed.select(*_keys(keys), "period", *[F.lag("sales", k).over(w).alias(f"_lag_{k}") for k in ks])
+    pairs = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_lag_{k}").alias("value")) for k in ks])
+    return (wide.select(*_keys(keys), "period", F.explode(pairs).alias("_p"))
             .select(*_keys(keys), "period", F.col("_p.lag").cast("int").alias("lag"),
                     F.col("_p.value").alias("value")))
 

@@ -16,8 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.operators.partitioning import sized
 from salescast.session import fresh_dir, join_path, ship_package
 
+# Rows per task for tree scoring and explanation: the per-tree cost is mostly fixed.
+ROWS_PER_TASK = 20_000
+
 
 @dataclass
 class TreeArrays:
@@ -175,7 +179,7 @@ def shap_frame(df: DataFrame, feature_col_names: list[str], trees: list[TreeArra
 
     key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in key_cols)
     schema = f"{key_types}, feature string, value double, shap double, base_value double"
-    return df.select(*key_cols, *names).mapInPandas(explain, schema)
+    return sized(df.select(*key_cols, *names), ROWS_PER_TASK).mapInPandas(explain, schema)
 
 
 def prefix_predictions(df: DataFrame, feature_col_names: list[str], trees: list[TreeArrays],
@@ -208,7 +212,7 @@ def prefix_predictions(df: DataFrame, feature_col_names: list[str], trees: list[
 
     key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in key_cols)
     schema = key_types + "".join(f", pred_{s} double" for s in sorted(sizes))
-    return df.select(*key_cols, *names).mapInPandas(score, schema)
+    return sized(df.select(*key_cols, *names), ROWS_PER_TASK).mapInPandas(score, schema)
 
 
 def vector_to_columns(df: DataFrame, vector_col: str, names: list[str]) -> DataFrame:

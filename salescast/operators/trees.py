@@ -18,7 +18,7 @@ from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomFores
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators import scaling
+from salescast.operators import partitioning, scaling
 from salescast.operators.features import FeatureSpec
 from salescast.session import join_path
 from salescast.sources import store
@@ -85,10 +85,7 @@ ROWS_PER_PARTITION = 200_000
 
 
 def sized(data: DataFrame) -> DataFrame:
-    """Repartition training rows to about ``ROWS_PER_PARTITION`` rows per partition."""
-    n = data.count()
-    target = max(1, -(-n // ROWS_PER_PARTITION))
-    return data.repartition(target) if target != data.rdd.getNumPartitions() else data
+    return partitioning.sized(data, ROWS_PER_PARTITION)
 
 
 def fit_scaler(train: DataFrame, spec: FeatureSpec) -> scaling.SeriesScaler:

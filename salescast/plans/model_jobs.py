@@ -105,14 +105,22 @@ def trained_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Path-dependent TreeSHAP of the backtest forest for every test row and feature, in scaled units."""
-    bundle, _ = _fitted(spark, data_dir, "forest_backtest", FOREST)
-    test = holdout_rows(spark, data_dir).filter(F.col("split") == "test")
-    scaled = trees.scaled_rows(test, SERVING, bundle.scaler)
-    wide = shap.vector_to_columns(scaled.select("series_id", "period", "features"), "features",
-                                  SERVING.features)
-    arrays = shap.ensemble_arrays(spark, bundle.model, "forest")
-    return shap.shap_frame(wide, SERVING.features, arrays, "forest", ["series_id", "period"])
+    """Path-dependent TreeSHAP of the backtest forest for every test row and feature, in scaled units.
+
+    The attribution table is written once per process and input; the
+    importance ranking reads it instead of explaining the rows again.
+    """
+    key = _memo_key(spark, data_dir, "shap_attributions")
+    if key not in _BUNDLES:
+        bundle, _ = _fitted(spark, data_dir, "forest_backtest", FOREST)
+        test = holdout_rows(spark, data_dir).filter(F.col("split") == "test")
+        scaled = trees.scaled_rows(test, SERVING, bundle.scaler)
+        wide = shap.vector_to_columns(scaled.select("series_id", "period", "features"), "features",
+                                      SERVING.features)
+        arrays = shap.ensemble_arrays(spark, bundle.model, "forest")
+        frame = shap.shap_frame(wide, SERVING.features, arrays, "forest", ["series_id", "period"])
+        _BUNDLES[key] = store.publish(frame, job_root(spark, "shap_attributions", data_dir), "attributions")
+    return spark.read.parquet(_BUNDLES[key])
 
 
 def shap_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
