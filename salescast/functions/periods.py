@@ -26,7 +26,7 @@ ANSWER_NAMES = ["Baisakh", "Jestha", "Ashad", "Shrawan", "Bhadra", "Ashoj",
 NAME_STYLES = {"fiscal": FISCAL_VIEW_NAMES, "history": HISTORY_NAMES, "answer": ANSWER_NAMES}
 
 # Lower-case spellings users type for each month (51 aliases); "marga" maps to
-# month 10 as in the original question handling.
+# month 10 by the established convention of these questions.
 MONTH_ALIASES = {
     "baisakh": 1, "baisak": 1, "baishakh": 1, "baishak": 1, "baaisakh": 1,
     "jestha": 2, "jeshtha": 2, "jesth": 2, "jeth": 2,

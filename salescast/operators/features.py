@@ -2,7 +2,7 @@
 
 Two kinds of lag exist and both are kept:
 
-* row lags (``lag(k)`` over the series' rows), as the training notebooks use;
+* row lags (``lag(k)`` over the series' rows), as the training experiments use;
 * calendar lags (the month exactly k months earlier, NULL when absent), as
   serving uses; a RANGE frame over the month index finds them without a join.
 
@@ -91,7 +91,7 @@ class FeatureSpec:
 # The serving preset: calendar parts, month lags 1, 11, 12, 13 and leak-free means of 3 and 6.
 SERVING = FeatureSpec()
 
-# The training notebooks' preset: month, year, weekday, row lags 1, 2, 12 and
+# The training-experiment preset: month, year, weekday, row lags 1, 2, 12 and
 # rolling means of 3 and 6 that include the month being predicted.
 TRAINING = FeatureSpec(calendar=("month", "year", "weekday"), lags=(1, 2, 12), lag_kind="rows",
                        rolling_means=(3, 6), include_current=True)

@@ -9,7 +9,7 @@ from salescast.plans.common import calendar, current_lines, job_root
 from salescast.session import join_path
 from salescast.sources import store, tables
 
-# Companies pooled into the single series of the original monthly extract.
+# Companies pooled into the single series of the monthly sales extract.
 EXTRACT_COMPANIES = ["06", "0"]
 
 _CURRENT = """

@@ -27,7 +27,7 @@ def clean_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL shared by the series jobs: the clean series as a CTE.
+# Expected-result SQL shared by the series jobs: the clean series as a CTE.
 CLEAN_SERIES_CTE = r"""
 WITH parsed AS (
   SELECT *, trim(period) AS t FROM monthly_series),

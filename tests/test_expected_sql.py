@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB on the same tables.
+"""Every job with expected-result SQL gives the same rows as DuckDB on the same tables.
 
 Runs on sf0.001 and on the ``odd`` tables (nulls, repeated rows, repeated keys).
 """
