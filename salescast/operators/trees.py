@@ -79,13 +79,18 @@ def scaled_rows(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler
     return out.drop(*[f"{c}__z" for c in [*spec.features, spec.target]])
 
 
-# Rows per partition for tree training: enough to keep tasks busy on large
-# inputs, few enough partitions that per-round scheduling stays small on small ones.
-ROWS_PER_PARTITION = 200_000
+# Boosting pays a scheduling cost per round and task, so it trains on few,
+# large partitions; a forest's cost is per row and tree, so it spreads its
+# rows over every core once there are a few hundred of them per partition.
+BOOSTING_ROWS_PER_PARTITION = 200_000
+FOREST_ROWS_PER_PARTITION = 256
 
 
-def sized(data: DataFrame) -> DataFrame:
-    return partitioning.sized(data, ROWS_PER_PARTITION)
+def sized(data: DataFrame, kind: str = "boosting") -> DataFrame:
+    if kind == "forest":
+        cores = data.sparkSession.sparkContext.defaultParallelism
+        return partitioning.sized(data, FOREST_ROWS_PER_PARTITION, max_partitions=cores)
+    return partitioning.sized(data, BOOSTING_ROWS_PER_PARTITION)
 
 
 def fit_scaler(train: DataFrame, spec: FeatureSpec) -> scaling.SeriesScaler:
@@ -133,12 +138,12 @@ def fit_bundle(train: DataFrame, spec: FeatureSpec, params, scaler: scaling.Seri
                ) -> ModelBundle:
     """Fit a pooled forest (``ForestParams``) or boosted ensemble (``BoostingParams``)."""
     scaler = scaler or fit_scaler(train, spec)
-    data = sized(scaled_rows(train, spec, scaler).select("features", "label")).persist()
+    kind = "forest" if isinstance(params, ForestParams) else "boosting"
+    data = sized(scaled_rows(train, spec, scaler).select("features", "label"), kind).persist()
     try:
         model = params.estimator().fit(data)
     finally:
         data.unpersist()
-    kind = "forest" if isinstance(params, ForestParams) else "boosting"
     return ModelBundle(model, scaler, spec, kind)
 
 

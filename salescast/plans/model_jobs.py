@@ -153,7 +153,7 @@ def grid_search(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler
     keys = list(spec.keys)
     data = splits.contiguous_folds(rows, folds, keys)
     scaled = trees.scaled_rows(data, spec, scaler).select(*keys, "period", "fold", "features", "label")
-    scaled = trees.sized(scaled).persist()
+    scaled = trees.sized(scaled, "forest").persist()
     combos = sorted({(d, _min_node(s, leaf)) for _, d, s, leaf in _grid_settings()})
     sizes = sorted(GRID_TREES)
 
