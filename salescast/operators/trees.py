@@ -81,9 +81,9 @@ def scaled_rows(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler
 
 # Boosting pays a scheduling cost per round and task, so it trains on few,
 # large partitions; a forest's cost is per row and tree, so it spreads its
-# rows over every core once there are a few hundred of them per partition.
+# rows over every core (each tree visits every row, so even small inputs gain).
 BOOSTING_ROWS_PER_PARTITION = 200_000
-FOREST_ROWS_PER_PARTITION = 256
+FOREST_ROWS_PER_PARTITION = 16
 
 
 def sized(data: DataFrame, kind: str = "boosting") -> DataFrame:

@@ -178,3 +178,33 @@ def test_calendar_rejects_overlaps_gaps_and_lengths(spark):
     for bad in (overlap, gap, too_long):
         with pytest.raises(ledger.CalendarError):
             ledger.validate_calendar(spark.createDataFrame(bad, schema))
+
+
+def test_series_helpers(spark):
+    df = one_to_six(spark)
+    assert by_period(series.head(df, 2), "sales") == [1.0, 2.0]
+    fiscal = [r["period"] for r in series.sort_series(df, fiscal=True).collect()]
+    assert fiscal == ["2081-01", "2081-02", "2081-03", "2081-04", "2081-05", "2081-06"]
+    future = spark.createDataFrame([(1, "2081-07")], "series_id long, period string")
+    extended = series.extend_series(df, future)
+    assert extended.count() == 7 and extended.filter("sales IS NULL").count() == 1
+    preds = spark.createDataFrame([(1, "2081-06", "forest", 5.5), (1, "2081-06", "sarima", 6.5)],
+                                  "series_id long, period string, model string, prediction double")
+    side = {r["period"]: r for r in series.actual_vs_forecast(df, preds, ["forest", "sarima"]).collect()}
+    assert side["2081-06"]["forest"] == 5.5 and side["2081-06"]["sarima"] == 6.5
+    assert side["2081-01"]["forest"] is None
+
+
+def test_missing_months_and_extent(spark):
+    df = spark.createDataFrame([(1, "2081-11", 1.0), (1, "2082-02", 2.0), (2, "2081-01", 3.0)],
+                               "series_id long, period string, sales double")
+    assert sorted(r["period"] for r in series.missing_months(df).collect()) == ["2081-12", "2082-01"]
+    raw = spark.createDataFrame(
+        [(1, "06", "2081-11", 1.0, dt.datetime(2082, 1, 1)), (1, "06", "2081-11", 2.0, dt.datetime(2082, 2, 1)),
+         (1, "06", "N/A", 3.0, dt.datetime(2082, 1, 1)), (1, "06", "2081/12", float("nan"), dt.datetime(2082, 1, 1))],
+        "series_id long, company_code string, period string, sales double, loaded_at timestamp_ntz")
+    clean, quarantine = series.clean_series(raw)
+    assert [(r["period"], r["sales"]) for r in clean.collect()] == [("2081-11", 2.0)]
+    assert quarantine.count() == 1
+    ext = series.series_extent(raw).collect()[0]
+    assert (ext["n_months"], ext["n_bad_labels"], ext["n_restated"], ext["n_incomplete"]) == (1, 1, 1, 1)
