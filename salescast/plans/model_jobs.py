@@ -8,7 +8,10 @@ instead of refitting the same model with the same seed.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
+import os
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
@@ -23,7 +26,7 @@ from salescast.plans.common import calendar, current_lines, data_key, job_root
 from salescast.plans.feature_jobs import serving_features
 from salescast.plans.series_jobs import clean
 from salescast.session import fresh_dir, join_path
-from salescast.sources import store
+from salescast.sources import store, tables
 
 FOREST = trees.ForestParams(n_trees=1000, max_depth=6)
 BOOSTING = trees.BoostingParams(rounds=1000, max_depth=6, learning_rate=0.05, row_sample=0.8,
@@ -37,12 +40,32 @@ GRID_LEAF = [3, 5, 10]
 GRID_FOLDS = 5
 
 _BUNDLES: dict = {}
+_SOURCE = store.source_fingerprint(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 def _memo_key(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return (id(spark), data_key(data_dir), name)
 
 
+def registered(spark: SparkSession, data_dir: str, name: str, inputs: list[str], params, build) -> dict:
+    """Fit once per input version: the committed result of ``build(folder)`` for these inputs.
+
+    Results are keyed by the input files' fingerprint, the parameters and the
+    library source.  ``build`` writes models and tables under its folder and
+    returns their paths; a marker naming them is written last, so a stopped
+    fit is simply redone and later jobs over the same inputs load the result.
+    """
+    fingerprint = store.input_fingerprint(spark, [tables.table_path(data_dir, t) for t in inputs])
+    key = hashlib.sha1(f"{fingerprint}|{params!r}|{_SOURCE}".encode("utf-8")).hexdigest()[:16]
+    folder = join_path(job_root(spark, name, data_dir), "registry", key)
+    marker = store.read_text(spark, join_path(folder, "_DONE.json"))
+    if marker:
+        return json.loads(marker)
+    result = build(join_path(folder, store.new_name("fit")))
+    store.write_text(spark, join_path(folder, "_DONE.json"), json.dumps(result))
+    return result
+
+
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving feature rows with the unshuffled 20% holdout label."""
     return splits.time_split(serving_features(spark, data_dir), 0.2)
@@ -51,9 +74,15 @@ def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fitted(spark: SparkSession, data_dir: str, name: str, params) -> tuple[trees.ModelBundle, str]:
     key = _memo_key(spark, data_dir, name)
     if key not in _BUNDLES:
-        rows = holdout_rows(spark, data_dir)
-        bundle = trees.fit_bundle(rows.filter(F.col("split") == "train"), SERVING, params)
-        path = bundle.save(join_path(job_root(spark, name, data_dir), store.new_name("bundle")))
+        fitted = {}
+
+        def build(folder: str) -> dict:
+            rows = holdout_rows(spark, data_dir)
+            fitted["bundle"] = trees.fit_bundle(rows.filter(F.col("split") == "train"), SERVING, params)
+            return {"bundle": fitted["bundle"].save(join_path(folder, "bundle"))}
+
+        path = registered(spark, data_dir, name, ["monthly_series"], params, build)["bundle"]
+        bundle = fitted.get("bundle") or trees.ModelBundle.load(spark, path)
         _BUNDLES[key] = (bundle, path)
     return _BUNDLES[key]
 
@@ -95,9 +124,12 @@ def boosting_holdout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the trained forest against those of its bundle read back from storage."""
-    bundle, path = _fitted(spark, data_dir, "forest_backtest", FOREST)
-    test = holdout_rows(spark, data_dir).filter(F.col("split") == "test")
+    """Predictions of a freshly trained forest against those of its bundle read back from storage."""
+    rows = holdout_rows(spark, data_dir)
+    bundle = trees.fit_bundle(rows.filter(F.col("split") == "train"), SERVING, FOREST)
+    folder = fresh_dir(spark, "jobs", "trained_model_round_trip", data_key(data_dir))
+    path = bundle.save(join_path(folder, "bundle"))
+    test = rows.filter(F.col("split") == "test")
     before = bundle.predict(test).select("series_id", "period", F.col("prediction").alias("before"))
     reloaded = trees.ModelBundle.load(spark, path)
     after = reloaded.predict(test).select("series_id", "period", F.col("prediction").alias("after"))
@@ -187,21 +219,25 @@ def grid_search(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler
 def _tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, trees.ModelBundle, str]:
     key = _memo_key(spark, data_dir, "forest_grid_search")
     if key not in _BUNDLES:
-        rows = serving_features(spark, data_dir)
-        scaler = trees.fit_scaler(rows, SERVING)
-        root = job_root(spark, "forest_grid_search", data_dir)
-        scaler_path = store.publish(scaler.long(), root, "scaler")
-        scaler = scaling.SeriesScaler.from_long(spark.read.parquet(scaler_path), list(SERVING.keys),
-                                                [*SERVING.features, SERVING.target])
-        results = grid_search(rows, SERVING, scaler)
-        results_path = store.publish(results, root, "results")
-        results = spark.read.parquet(results_path)
-        chosen = results.filter("chosen").first()
-        params = trees.ForestParams(n_trees=chosen["n_trees"], max_depth=chosen["max_depth"],
-                                    min_leaf=chosen["min_leaf"], min_split=chosen["min_split"])
-        bundle = trees.fit_bundle(rows, SERVING, params, scaler=scaler)
-        path = bundle.save(join_path(root, store.new_name("bundle")))
-        _BUNDLES[key] = (results, bundle, path)
+        def build(folder: str) -> dict:
+            rows = serving_features(spark, data_dir)
+            scaler = trees.fit_scaler(rows, SERVING)
+            scaler_path = join_path(folder, "scaler")
+            scaler.long().write.parquet(scaler_path)
+            scaler = scaling.SeriesScaler.from_long(spark.read.parquet(scaler_path), list(SERVING.keys),
+                                                    [*SERVING.features, SERVING.target])
+            results_path = join_path(folder, "results")
+            grid_search(rows, SERVING, scaler).write.parquet(results_path)
+            chosen = spark.read.parquet(results_path).filter("chosen").first()
+            params = trees.ForestParams(n_trees=chosen["n_trees"], max_depth=chosen["max_depth"],
+                                        min_leaf=chosen["min_leaf"], min_split=chosen["min_split"])
+            bundle = trees.fit_bundle(rows, SERVING, params, scaler=scaler)
+            return {"results": results_path, "bundle": bundle.save(join_path(folder, "bundle"))}
+
+        grid = (GRID_TREES, GRID_DEPTH, GRID_SPLIT, GRID_LEAF, GRID_FOLDS)
+        paths = registered(spark, data_dir, "forest_grid_search", ["monthly_series"], grid, build)
+        _BUNDLES[key] = (spark.read.parquet(paths["results"]), trees.ModelBundle.load(spark, paths["bundle"]),
+                         paths["bundle"])
     return _BUNDLES[key]
 
 

@@ -115,3 +115,43 @@ def write_json_records(df: DataFrame, path: str) -> str:
 def to_json_records(df: DataFrame, column: str = "record") -> DataFrame:
     """Each row as one JSON text, for handing answers to a caller row by row."""
     return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias(column))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    It changes whenever an input file is added, replaced or rewritten, so it
+    can key results derived from those inputs.
+    """
+    import hashlib
+
+    entries = []
+    for path in paths:
+        if is_local_path(path):
+            p = local_path(path)
+            files = [p] if os.path.isfile(p) else sorted(
+                os.path.join(d, f) for d, _, fs in os.walk(p) for f in fs)
+            for f in files:
+                st = os.stat(f)
+                entries.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
+        else:
+            fs, hpath = _fs(spark, path)
+            it = fs.listFiles(hpath, True)
+            while it.hasNext():
+                st = it.next()
+                entries.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(entries).encode("utf-8")).hexdigest()[:16]
+
+
+def source_fingerprint(package_dir: str) -> str:
+    """A digest of a package's Python source, so results keyed by it follow code changes."""
+    import hashlib
+
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package_dir)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode("utf-8"))
+                    h.update(fh.read())
+    return h.hexdigest()[:16]

@@ -91,7 +91,7 @@ def test_network_gradients_match_finite_differences(kind):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(16, 3))
     y = rng.normal(size=16)
-    params = neural.mlp_init(3, (8, 5), 1) if kind == "mlp" else neural.lstm_init(4, 1)
+    params = neural.mlp_init(3, (8, 5), 1) if kind == "mlp" else neural.lstm_init((4, 3), 1)
     loss_grad = neural.KINDS[kind][0]
     _, grads = loss_grad(params, x, y)
     for k, p in enumerate(params):
