@@ -40,6 +40,8 @@ GRID_LEAF = [3, 5, 10]
 GRID_FOLDS = 5
 
 _BUNDLES: dict = {}
+# Session setting: "false" makes every job fit its models afresh instead of loading committed ones.
+REUSE_SETTING = "salescast.reuseFittedModels"
 _SOURCE = store.source_fingerprint(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -58,6 +60,9 @@ def registered(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
     fingerprint = store.input_fingerprint(spark, [tables.table_path(data_dir, t) for t in inputs])
     key = hashlib.sha1(f"{fingerprint}|{params!r}|{_SOURCE}".encode("utf-8")).hexdigest()[:16]
     folder = join_path(job_root(spark, name, data_dir), "registry", key)
+    if spark.conf.get(REUSE_SETTING, "true").lower() != "true":
+        # Reuse switched off: fit into a folder of this run only.
+        return build(join_path(folder, store.new_name("fit")))
     marker = store.read_text(spark, join_path(folder, "_DONE.json"))
     if marker:
         return json.loads(marker)
@@ -247,31 +252,46 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def six_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recursive six-month forecast per series from the tuned, saved forest."""
+    """Recursive six-month forecast per series from the tuned, saved forest.
+
+    The recursion state is written after every step under a folder keyed by
+    the model (itself keyed by the input), so rerunning after a stop resumes
+    from the last finished step.
+    """
     _, _, path = _tuned(spark, data_dir)
     bundle = trees.ModelBundle.load(spark, path)
     history = clean(spark, data_dir).select("series_id", "period", "sales")
-    root = fresh_dir(spark, "jobs", "six_month_forecast", data_key(data_dir))
+    run = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    root = join_path(job_root(spark, "six_month_forecast", data_dir), "runs", run)
     out = recursive.recursive_forecast(history, SERVING, bundle.predict, horizon=6, checkpoint_root=root)
-    path = store.publish(out, root, "forecast")
-    return spark.read.parquet(path)
+    return spark.read.parquet(store.publish(out, root, "forecast"))
 
 
 COMPANY_SPEC = FeatureSpec(keys=("company_code",))
 
 
 def invoice_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice lines to company monthly series, features, one pooled forest and a six-month forecast."""
-    root = fresh_dir(spark, "jobs", "invoice_to_forecast", data_key(data_dir))
-    monthly = sales.company_monthly_sales(current_lines(spark, data_dir), calendar(spark, data_dir))
-    series_path = store.publish(
-        monthly.select("company_code", "period", F.col("sales").cast("double").alias("sales")), root, "series")
-    series_df = spark.read.parquet(series_path)
-    feats_path = store.publish(feature_table(series_df, COMPANY_SPEC), root, "features",
-                               extra={"spec": COMPANY_SPEC.to_json()})
-    feats = spark.read.parquet(feats_path)
-    bundle = trees.fit_bundle(feats, COMPANY_SPEC, FOREST)
-    bundle.save(join_path(root, "model"))
+    """Invoice lines to company monthly series, features, one pooled forest and a six-month forecast.
+
+    Series, features and model are written once per input version; the
+    recursion checkpoints every step beside them, so a rerun after a stop
+    resumes where it left off.
+    """
+    def build(folder: str) -> dict:
+        monthly = sales.company_monthly_sales(current_lines(spark, data_dir), calendar(spark, data_dir))
+        series_path = join_path(folder, "series")
+        monthly.select("company_code", "period", F.col("sales").cast("double").alias("sales")) \
+            .write.parquet(series_path)
+        feats_path = join_path(folder, "features")
+        feature_table(spark.read.parquet(series_path), COMPANY_SPEC).write.parquet(feats_path)
+        store.write_text(spark, join_path(folder, "feature_spec.json"), json.dumps(COMPANY_SPEC.to_json()))
+        bundle = trees.fit_bundle(spark.read.parquet(feats_path), COMPANY_SPEC, FOREST)
+        return {"series": series_path, "features": feats_path, "model": bundle.save(join_path(folder, "model")),
+                "recursion": join_path(folder, "recursion")}
+
+    paths = registered(spark, data_dir, "invoice_to_forecast", ["invoice_lines", "bs_months"], FOREST, build)
+    bundle = trees.ModelBundle.load(spark, paths["model"])
+    series_df = spark.read.parquet(paths["series"])
     out = recursive.recursive_forecast(series_df, COMPANY_SPEC, bundle.predict, horizon=6,
-                                       checkpoint_root=join_path(root, "recursion"))
-    return spark.read.parquet(store.publish(out, root, "forecast"))
+                                       checkpoint_root=paths["recursion"])
+    return spark.read.parquet(store.publish(out, paths["recursion"], "forecast"))
