@@ -87,3 +87,20 @@ def test_current_lines_merge_is_idempotent(spark):
     once = ledger_jobs.current_invoice_lines(spark, DATA)
     again = ledger_jobs.current_invoice_lines(spark, DATA)
     assert once.count() == again.count() == tables.invoice_lines(spark, DATA).select("line_id").distinct().count()
+
+
+def test_streamed_answers_equal_batch_answers_across_restarts(spark):
+    from salescast.operators import published
+    from salescast.plans import question_jobs
+
+    root = scratch(spark)
+    latest = published.latest_run(tables.published_forecasts(spark, DATA))
+    log = jobs.AnswerLog(spark, os.path.join(root, "log"))
+    ckpt = os.path.join(root, "checkpoint")
+    for _ in range(2):
+        jobs.run_question_stream(jobs.table_stream(spark, DATA, "forecast_questions"), latest, log, ckpt)
+    cols = ["question_id", "status", "query", "question", "graph_keys", "desc", "for_data"]
+    streamed = log.read(jobs.ANSWER_SCHEMA).select(*cols)
+    batch = question_jobs.forecast_question_answers(spark, DATA).select(*cols)
+    assert streamed.count() == batch.count() == tables.forecast_questions(spark, DATA).count()
+    assert normalised([tuple(r) for r in streamed.collect()]) == normalised([tuple(r) for r in batch.collect()])
