@@ -39,9 +39,10 @@ class TreeArrays:
         leaves = self.left < 0
         return float(np.sum(self.value[leaves] * self.cover[leaves]) / self.cover[0])
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
+    def predict(self, x: np.ndarray, max_depth: int | None = None) -> np.ndarray:
+        """Predictions, optionally of the tree cut at ``max_depth`` (a cut node predicts its mean)."""
         node = np.zeros(x.shape[0], dtype=np.int64)
-        for _ in range(64):
+        for _ in range(64 if max_depth is None else max_depth):
             internal = self.left[node] >= 0
             if not internal.any():
                 break
@@ -183,16 +184,24 @@ def shap_frame(df: DataFrame, feature_col_names: list[str], trees: list[TreeArra
 
 
 def prefix_predictions(df: DataFrame, feature_col_names: list[str], trees: list[TreeArrays],
-                       sizes: list[int], key_cols: list[str]) -> DataFrame:
-    """Forest predictions using only the first ``k`` trees, for every ``k`` in ``sizes``.
+                       sizes: list[int], key_cols: list[str], depths: list[int] | None = None) -> DataFrame:
+    """Forest predictions from only the first ``k`` trees, cut at depth ``d``, for all ``k`` and ``d``.
 
     Growing a forest adds independent trees, so the first k trees of a larger
-    forest are a k-tree forest; one fit then scores several forest sizes.
+    forest are a k-tree forest.  When every feature is considered at every
+    split, splits are chosen top-down whatever the depth limit, so a tree cut
+    at depth d is the tree grown with maximum depth d.  One fit then scores a
+    whole grid of sizes and depths.  Columns are ``pred_<k>_<d>`` (``d`` is
+    ``full`` without cuts).
     """
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(trees)
     names = list(feature_col_names)
+    cuts = list(depths) if depths else [None]
+
+    def label(size, depth):
+        return f"pred_{size}_{'full' if depth is None else depth}"
 
     def score(batches):
         model_trees = shared.value
@@ -200,18 +209,19 @@ def prefix_predictions(df: DataFrame, feature_col_names: list[str], trees: list[
             if pdf.empty:
                 continue
             x = pdf[names].to_numpy(dtype=float)
-            running = np.zeros(len(pdf))
             out = {k: pdf[k].to_numpy() for k in key_cols}
-            done = 0
-            for size in sorted(sizes):
-                for t in model_trees[done:size]:
-                    running += t.predict(x)
-                done = size
-                out[f"pred_{size}"] = running / size
+            for depth in cuts:
+                running = np.zeros(len(pdf))
+                done = 0
+                for size in sorted(sizes):
+                    for t in model_trees[done:size]:
+                        running += t.predict(x, depth)
+                    done = size
+                    out[label(size, depth)] = running / size
             yield pd.DataFrame(out)
 
     key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in key_cols)
-    schema = key_types + "".join(f", pred_{s} double" for s in sorted(sizes))
+    schema = key_types + "".join(f", {label(s, d)} double" for d in cuts for s in sorted(sizes))
     return sized(df.select(*key_cols, *names), ROWS_PER_TASK).mapInPandas(score, schema)
 
 

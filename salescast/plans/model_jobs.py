@@ -181,31 +181,33 @@ def grid_search(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler
                 parallelism: int = 4) -> DataFrame:
     """Mean fold MSE (scaled units) of every grid setting over contiguous per-series folds.
 
-    Settings that MLlib cannot tell apart (the same depth and minimum rows per
-    child) share one fit, and each fit grows the largest forest once and
-    scores its first 100, 250 and 500 trees, as growing a forest tree by tree
-    would.  Fits run as concurrent Spark jobs.
+    Settings MLlib cannot tell apart (the same minimum rows per child) share
+    one fit per fold.  That fit grows the largest forest to the largest depth
+    once and is scored as its first 100, 250 and 500 trees cut at each grid
+    depth, which are exactly the smaller forests MLlib would grow.  Fits run
+    as concurrent Spark jobs.
     """
     spark = rows.sparkSession
     keys = list(spec.keys)
     data = splits.contiguous_folds(rows, folds, keys)
     scaled = trees.scaled_rows(data, spec, scaler).select(*keys, "period", "fold", "features", "label")
     scaled = trees.sized(scaled, "forest").persist()
-    combos = sorted({(d, _min_node(s, leaf)) for _, d, s, leaf in _grid_settings()})
-    sizes = sorted(GRID_TREES)
+    min_nodes = sorted({_min_node(s, leaf) for _, _, s, leaf in _grid_settings()})
+    sizes, depths = sorted(GRID_TREES), sorted(GRID_DEPTH)
 
-    def run(combo_fold):
-        (depth, min_node), fold = combo_fold
-        params = trees.ForestParams(n_trees=max(sizes), max_depth=depth, min_leaf=min_node, min_split=2)
+    def run(node_fold):
+        min_node, fold = node_fold
+        params = trees.ForestParams(n_trees=max(sizes), max_depth=max(depths), min_leaf=min_node, min_split=2)
         model = params.estimator().fit(scaled.filter(F.col("fold") != fold).select("features", "label"))
         arrays = shap.ensemble_arrays(spark, model, "forest")
         valid = shap.vector_to_columns(scaled.filter(F.col("fold") == fold), "features", spec.features)
         preds = shap.prefix_predictions(valid.select(*keys, "period", "label", *spec.features),
-                                        spec.features, arrays, sizes, [*keys, "period", "label"])
-        mse = preds.agg(*[F.avg((F.col(f"pred_{k}") - F.col("label")) ** 2).alias(str(k)) for k in sizes]).first()
-        return [(depth, min_node, fold, k, float(mse[str(k)])) for k in sizes]
+                                        spec.features, arrays, sizes, [*keys, "period", "label"], depths)
+        mse = preds.agg(*[F.avg((F.col(f"pred_{k}_{d}") - F.col("label")) ** 2).alias(f"{k}_{d}")
+                          for k in sizes for d in depths]).first()
+        return [(d, min_node, fold, k, float(mse[f"{k}_{d}"])) for k in sizes for d in depths]
 
-    jobs = [(c, f) for c in combos for f in range(folds)]
+    jobs = [(m, f) for m in min_nodes for f in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = [r for part in pool.map(run, jobs) for r in part]
     scaled.unpersist()
