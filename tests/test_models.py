@@ -113,3 +113,27 @@ def test_sarima_recovers_planted_autoregression():
     d = sarima.difference(y)
     rebuilt = sarima.undifference(y[:40], d[40 - 13:])
     np.testing.assert_allclose(rebuilt, y[40:], atol=1e-9)
+
+
+def test_cut_deep_forest_equals_shallow_forest(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 3))
+    y = np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + 0.1 * rng.normal(size=400)
+    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)],
+                               "a double, b double, c double, label double")
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df).cache()
+
+    def forest(depth):
+        model = RandomForestRegressor(numTrees=8, maxDepth=depth, seed=42, featureSubsetStrategy="all",
+                                      minInstancesPerNode=3).fit(data)
+        return shap.ensemble_arrays(spark, model, "forest")
+
+    deep = forest(6)
+    for depth in (2, 4):
+        shallow = np.mean([t.predict(x) for t in forest(depth)], axis=0)
+        cut = np.mean([t.predict(x, max_depth=depth) for t in deep], axis=0)
+        np.testing.assert_allclose(shallow, cut, atol=1e-12)
+    prefix = np.mean([t.predict(x) for t in deep[:4]], axis=0)
+    frame = shap.prefix_predictions(df.withColumn("id", F.monotonically_increasing_id()), ["a", "b", "c"],
+                                    deep, [4, 8], ["id"], [2, 6]).orderBy("id").toPandas()
+    np.testing.assert_allclose(frame["pred_4_6"].to_numpy(), prefix, atol=1e-12)
