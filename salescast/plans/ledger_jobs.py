@@ -19,17 +19,28 @@ def current_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_lines(new_rows: DataFrame, root: str, name: str = "current_lines") -> DataFrame:
     """Upsert line versions into the committed current-lines table at ``root``.
 
-    A line is replaced only by a higher revision.  The merged table is
-    written as a new version and committed afterwards, so a stop before the
-    commit leaves the previous version in force and a rerun neither loses
-    nor duplicates lines.
+    A line is replaced only by a higher revision.  Only lines whose incoming
+    revision beats the stored one are merged; when there are none the stored
+    table stays as it is.  Otherwise the merged table is written as a new
+    version and committed afterwards, so a stop before the commit leaves the
+    previous version in force and a rerun neither loses nor duplicates lines.
     """
     spark = new_rows.sparkSession
     target = store.read_published(spark, root, name)
-    merged_input = new_rows if target is None else target.unionByName(new_rows)
-    merged = ledger.current_lines(merged_input)
-    path = store.publish(merged, root, name)
-    return spark.read.parquet(path)
+    incoming = ledger.current_lines(new_rows)
+    if target is None:
+        return spark.read.parquet(store.publish(incoming, root, name))
+    stored = target.select("line_id", F.col("revision").alias("_stored_revision"))
+    changed = (incoming.join(stored, "line_id", "left")
+               .filter(F.col("_stored_revision").isNull() | (F.col("revision") > F.col("_stored_revision")))
+               .drop("_stored_revision")).persist()
+    try:
+        if changed.isEmpty():
+            return target
+        merged = target.join(changed.select("line_id"), "line_id", "left_anti").unionByName(changed)
+        return spark.read.parquet(store.publish(merged, root, name))
+    finally:
+        changed.unpersist()
 
 
 CURRENT_INVOICE_LINES_SQL = """
