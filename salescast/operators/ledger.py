@@ -25,6 +25,8 @@ def current_lines(lines: DataFrame) -> DataFrame:
     Rows equal in (line_id, revision) are exact copies, so picking the first
     row of the highest revision is deterministic.  Idempotent: merging the
     output again, or the input plus already-merged rows, gives the same table.
+    Spark keeps only the top row per line within each map task before the
+    shuffle, so repeated copies of one line collapse before they move.
     """
     w = Window.partitionBy("line_id").orderBy(F.col("revision").desc())
     return (lines.withColumn("_rn", F.row_number().over(w))

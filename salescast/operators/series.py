@@ -38,13 +38,14 @@ def parse_labels(raw: DataFrame) -> DataFrame:
 def latest_loads(parsed: DataFrame) -> DataFrame:
     """Per (series_id, clean_period), the row of the latest load; exact repeats collapse.
 
-    The rows are hash-partitioned by ``series_id`` alone, which also satisfies
-    this window's (series_id, period) clustering, so the per-series feature
-    windows that follow reuse the same exchange instead of shuffling again.
+    Partitioning by series and month (not by series alone) spreads a heavily
+    reloaded series over many tasks, and because only the first row per
+    group is kept Spark trims each group to one row before the shuffle, so a
+    group of copies never reaches one task whole.
     """
     w = Window.partitionBy("series_id", "clean_period").orderBy(
         F.col("loaded_at").desc(), F.col("period"), F.col("sales").desc_nulls_last())
-    return (parsed.filter(F.col("clean_period").isNotNull()).repartition("series_id")
+    return (parsed.filter(F.col("clean_period").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn"))
 
 
