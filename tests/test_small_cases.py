@@ -1,6 +1,7 @@
 """Small hand-made inputs with expected values worked out from the definitions."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -208,3 +209,33 @@ def test_missing_months_and_extent(spark):
     assert quarantine.count() == 1
     ext = series.series_extent(raw).collect()[0]
     assert (ext["n_months"], ext["n_bad_labels"], ext["n_restated"], ext["n_incomplete"]) == (1, 1, 1, 1)
+
+
+def test_validation_rules_in_order(spark):
+    # A made-up two-month calendar and company list for the rules.
+    cal = spark.createDataFrame([("2081-01", 2081, 1, dt.date(2024, 4, 13), 31),
+                                 ("2081-02", 2081, 2, dt.date(2024, 5, 14), 32)],
+                                "period string, local_year int, local_month int, start_date date, n_days int")
+    companies = spark.createDataFrame([("06", "A", "G06", dt.date(2000, 1, 1), True)],
+                                      "company_code string, company_name string, reporting_group string, "
+                                      "opened_on date, is_active boolean")
+    inside, outside = dt.date(2024, 5, 1), dt.date(2030, 1, 1)
+    cases = [(1, None, inside, "N", 1, 1, "no_company"), (2, " 06", inside, "N", 1, 1, "unknown_company"),
+             (3, "06", None, "N", 1, 1, "no_date"), (4, "06", outside, "N", 1, 1, "date_outside_calendar"),
+             (5, "06", inside, "N ", 1, 1, "bad_flag"), (6, "06", inside, None, 1, 1, "bad_flag"),
+             (7, "06", inside, "Y", None, 1, "no_quantity"), (8, "06", inside, "N", 1, None, "no_rate"),
+             (9, "06", inside, "Y", 1, 1, "valid")]
+    def dec(v):
+        return None if v is None else Decimal(v)
+
+    rows = [(lid, 1, "SI-1", 1, code, 1, 1, "ITM-1", day, dec(q), dec(r), flag, dt.datetime(2024, 6, 1), None)
+            for lid, code, day, flag, q, r, _ in cases]
+    lines = spark.createDataFrame(rows, ledger_schema())
+    got = {r["line_id"]: r["reason"] for r in
+           ledger.validate_lines(lines, companies, ledger.calendar_lookup(cal)).collect()}
+    assert got == {lid: reason for lid, *_, reason in cases}
+
+
+def ledger_schema():
+    from salescast.sources.tables import INVOICE_LINES
+    return INVOICE_LINES
