@@ -239,3 +239,19 @@ def test_validation_rules_in_order(spark):
 def ledger_schema():
     from salescast.sources.tables import INVOICE_LINES
     return INVOICE_LINES
+
+
+def test_relative_month_with_named_months(spark):
+    # A made-up calendar: local 2081-11 starts 2025-02-01 (29 days), 2081-12 follows it.
+    cal = spark.createDataFrame([("2081-11", 2081, 11, dt.date(2025, 2, 1), 29),
+                                 ("2081-12", 2081, 12, dt.date(2025, 3, 2), 31)],
+                                "period string, local_year int, local_month int, start_date date, n_days int")
+    lookup = ledger.calendar_lookup(cal)
+    texts = [(1, "next falgun"), (2, "current baisakh"), (3, "last month"), (4, "upcoming chaitra"),
+             (5, "the previous magh")]
+    q = spark.createDataFrame([(qid, 7, dt.datetime(2025, 2, 10), t, None, None) for qid, t in texts],
+                              "question_id long, series_id long, asked_at timestamp_ntz, query_text string, "
+                              "from_period string, to_period string")
+    rel = {r["question_id"]: r["target"] for r in
+           questions.relative_answers(questions.extract_requests(q), forecast_fixture(spark), lookup).collect()}
+    assert rel == {1: "2082-11", 2: "2081-01", 3: "2081-10", 4: "2081-12", 5: "2081-10"}
