@@ -1,6 +1,7 @@
 """Approximate and randomised jobs stay within their stated error bounds."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -8,20 +9,23 @@ from salescast.plans import feature_jobs, sales_jobs
 from salescast.plans.common import current_lines
 
 DATA = data_dir("sf0.01")
+DATASETS = [data_dir(d) for d in ("sf0.01", "odd")]
 
 
-def test_approx_customers_within_tolerance(spark):
+@pytest.mark.parametrize("path", DATASETS)
+def test_approx_customers_within_tolerance(spark, path):
     exact = {(r["company_code"], r["period"]): r["customers"]
-             for r in sales_jobs.monthly_active_customers(spark, DATA).collect()}
+             for r in sales_jobs.monthly_active_customers(spark, path).collect()}
     approx = {(r["company_code"], r["period"]): r["customers_est"]
-              for r in sales_jobs.approx_monthly_active_customers(spark, DATA).collect()}
+              for r in sales_jobs.approx_monthly_active_customers(spark, path).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - v) <= 0.05 * v + 2 for k, v in exact.items())
 
 
-def test_quantiles_rank_error(spark):
-    got = {r["company_code"]: r for r in sales_jobs.line_value_quantiles(spark, DATA).collect()}
-    values = (current_lines(spark, DATA)
+@pytest.mark.parametrize("path", DATASETS)
+def test_quantiles_rank_error(spark, path):
+    got = {r["company_code"]: r for r in sales_jobs.line_value_quantiles(spark, path).collect()}
+    values = (current_lines(spark, path)
               .filter((F.col("deleted_flag") == "N") & F.col("company_code").isNotNull()
                       & F.col("quantity").isNotNull() & F.col("net_gross_rate").isNotNull())
               .select("company_code", (F.col("quantity") * F.col("net_gross_rate")).cast("double").alias("v"))
