@@ -32,12 +32,15 @@ def local_session(cores: int = 8, app_name: str = "salescast") -> SparkSession:
     return spark
 
 
+_SCRATCH: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name storage every executor can reach.  Only
-    a local-mode session without the setting gets a fresh scratch folder, which
-    is then also registered as the checkpoint directory.
+    a local-mode session without the setting gets a fresh scratch folder, one
+    for the whole application.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -48,10 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to shared storage the "
             "executors can reach before running salescast jobs on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="salescast-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    if sc.applicationId not in _SCRATCH:
+        _SCRATCH[sc.applicationId] = tempfile.mkdtemp(prefix="salescast-")
+        sc.setCheckpointDir(_SCRATCH[sc.applicationId])
+    return _SCRATCH[sc.applicationId]
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

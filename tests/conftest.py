@@ -16,7 +16,5 @@ def spark(tmp_path_factory):
     session = local_session(cores=4, app_name="salescast-tests")
     session.conf.set("spark.sql.shuffle.partitions", "8")
     if not session.sparkContext.getCheckpointDir():
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
