@@ -89,21 +89,24 @@ def _sketches(k: int, rows_per_band: int):
 def _families(least: int):
     """Edges that connect, inside every band, the sets whose signatures agree often enough."""
     def run(table: pa.Table) -> pa.Table:
-        band = table["band"].to_numpy()
-        order = np.argsort(band, kind="stable")
-        band, key = band[order], table["set_key"].to_numpy()[order]
+        band, key = table["band"].to_numpy(), table["set_key"].to_numpy()
+        order = np.lexsort((key, band))
+        band, key = band[order], key[order]
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SLOTS)[order]
         first = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
         sizes = np.diff(np.append(first, len(band)))
         hub = np.repeat(first, sizes)
         near = (signature == signature[hub]).sum(1) >= least
         a, b = [key[near]], [key[hub[near]]]
+        group = np.where(near, hub, np.arange(len(band)))  # what is already connected inside the band
         for at in np.unique(hub[~near]):
             own = slice(at, at + sizes[np.searchsorted(first, at)])
             for i in at + np.flatnonzero(~near[own]):
-                found = key[own][(signature[own] == signature[i]).sum(1) >= least]
-                a.append(found)
-                b.append(np.full(len(found), key[i]))
+                alike = group[own][(signature[own] == signature[i]).sum(1) >= least]
+                joined = np.unique(alike[alike != group[i]])
+                a.append(key[joined])
+                b.append(np.full(len(joined), key[i]))
+                group[own][np.isin(group[own], joined)] = group[i]
         a, b = np.concatenate(a), np.concatenate(b)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
