@@ -88,10 +88,10 @@ class Words:
         return (packed >> HASH_BITS).astype(np.int64), packed & HASH_MASK
 
 
-def text_chunks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
-    """The words of a text column, a bounded number of bytes at a time, each with its first row.
+def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A text column as bytes and text bounds, a bounded number of bytes at a time, each with its first row.
 
-    NULL texts have no words.
+    NULL texts are empty.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -105,10 +105,32 @@ def text_chunks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Wor
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
         last = min(last, len(texts), row + CHUNK_ROWS)
-        yield row, split_words(data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], lower)
+        yield row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row]
         row = last
 
 
+def text_chunks(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
+    """The words of a text column, chunk by chunk, each with its first row."""
+    for row, data, offsets in byte_chunks(texts):
+        yield row, split_words(data, offsets, lower)
+
+
+def spread(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions inside all runs given by start and length, and the place of each in its run."""
+    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return np.repeat(start, length) + place, place
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of byte ranges, none of them empty; those of words equal ``Words.hash``."""
+    if not len(start):
+        return np.zeros(0, np.uint64)
+    length = end - start
+    index, place = spread(start, length)
+    value = (_LOWER if lower else _BYTE)[data[index]] * _powers_to(int(length.max()))[place]
+    return mix(np.add.reduceat(value, np.cumsum(length) - length) + length.astype(np.uint64))
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(SEPARATOR[data], out=inside[1:-1])
@@ -117,13 +139,5 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     start = np.flatnonzero(inside[1:-1] & (begins[:-1] | ~inside[:-2]))
     end = np.flatnonzero(inside[1:-1] & (begins[1:] | ~inside[2:])) + 1
     bounds = np.searchsorted(start, offsets)
-    length = end - start
-    if len(start):
-        first = np.cumsum(length) - length
-        place = np.arange(first[-1] + length[-1]) - np.repeat(first, length)
-        value = (_LOWER if lower else _BYTE)[data[inside[1:-1]]] * _powers_to(int(length.max()))[place]
-        hashes = mix(np.add.reduceat(value, first) + length.astype(np.uint64))
-    else:
-        hashes = np.zeros(0, np.uint64)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-    return Words(hashes, row, start, end, bounds, data, offsets)
+    return Words(hash_spans(data, start, end, lower), row, start, end, bounds, data, offsets)

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salescast.llm.chat_log import digest, final_messages, render
+from salescast.llm.mixing import document_copies
+from salescast.llm.quality_rules import judge_quality
+from salescast.llm.repeated_passages import remove_repeats
+from salescast.llm.sharding import place_documents
 from salescast.llm.similarity_join import similar_documents
+from salescast.llm.token_counts import count_tokens
+
+TOKEN_LIMIT = 4096
+SHARDS = 24
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +26,37 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 85% common four-word shingles."""
     return similar_documents(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the weighed quality rules keep it."""
+    return judge_quality(_table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document, and where it would be with one shard more."""
+    return place_documents(_table(spark, data_dir, "documents"), SHARDS)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that are left when 13-word passages of earlier documents are removed, as a checksum."""
+    cleaned = remove_repeats(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of all sources, weighing 3, 1 and 2 in turn, takes from each document."""
+    mix = document_copies(_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document in the vocabulary under ``TOKENIZER_DIR``, and whether they exceed a context of 4,096."""
+    counts = count_tokens(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Checksums of rendered conversations, read back from the rendered text; each turn is one event of its log."""
+    events = turns.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "turn", "role", "text")
+    return digest(render(final_messages(events)))

@@ -6,7 +6,7 @@ import pytest
 def words(seed: int, n: int) -> str:
     """Invented prose: ``n`` words over a vocabulary of 4,000."""
     rng = random.Random(seed)
-    return " ".join(f"w{rng.randrange(4000)}" for _ in range(n))
+    return " ".join("w" + "".join("aeioulnrst"[int(d)] for d in str(rng.randrange(4000))) for _ in range(n))
 
 
 @pytest.fixture(scope="session")
