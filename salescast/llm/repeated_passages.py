@@ -147,9 +147,9 @@ def remove_repeats(docs: DataFrame, width: int = 13, id_col: str = "doc_id", tex
     ship_package(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pair = f"key long, id {kind}"
+    pair = f"key long not null, id {kind} not null"  # a filter on NULLs in one use would keep Spark from sharing exchanges
     named = texts.where("id is not null")
     shared = _elsewhere(named.mapInArrow(_mark(width), pair), True)
-    windows = texts.join(shared, "id").select("id", "text", "keys").mapInArrow(_windows(width), pair)
+    windows = texts.join(shared, "id", "left").select("id", "text", "keys").mapInArrow(_windows(width), pair)
     return (texts.join(_elsewhere(windows, False), "id", "left").select("id", "text", "keys")
             .mapInArrow(_remove(width), f"id {kind}, n_words long, n_removed long, text string").withColumnRenamed("id", id_col))
