@@ -63,17 +63,22 @@ def _unit(*columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(2.0**53)
 
 
+def unit_key(doc_id: Column, source: Column, text: Column) -> Column:
+    """Names what is taken or left together: rows equal in id, source and text."""
+    return F.xxhash64(doc_id, F.isnull(doc_id), source, F.isnull(source), text)
+
+
 def document_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, limit: int = 2,
                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often the mix takes each document, with its size in words and its source's size and target.
 
     The words taken from a source differ from its target by less than one
-    document.  Draws are hashes, so reruns agree.  Rows equal in id, source and size are
-    decided on together; NULL ids and sources are values like others, and texts without words are taken 0 times.
+    document.  Draws are hashes, so reruns agree.  Rows equal in id, source and text are
+    decided on together, by their ``key``; NULL ids and sources are values like others, and texts without words are taken 0 times.
     """
     sized = stage(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                              F.size(words_of(F.col(text_col))).cast("long").alias("size"))
-                  .withColumn("key", F.xxhash64("id", "source", "size")), "sizes")
+                              F.size(words_of(F.col(text_col))).cast("long").alias("size"),
+                              unit_key(F.col(id_col), F.col(source_col), F.col(text_col)).alias("key")), "sizes")
     sources = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, limit)
                     .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)),
                     "targets")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.llm import passage_attention, toxicity
 from salescast.llm.chat_log import digest, final_messages, render
+from salescast.llm.decontamination import find_leaks, read_benchmark
 from salescast.llm.mixing import document_copies
 from salescast.llm.quality_rules import judge_quality
 from salescast.llm.repeated_passages import remove_repeats
@@ -17,12 +19,18 @@ from salescast.llm.token_counts import count_tokens
 
 TOKEN_LIMIT = 4096
 SHARDS = 24
+POSITIVE = 0.7  # from this score on a document counts as toxic, or as good
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold(parts: int) -> Column:
+    """The part of a repeatable split that a document's id falls into."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 85% common four-word shingles."""
     return similar_documents(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
@@ -60,3 +68,22 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
     """Checksums of rendered conversations, read back from the rendered text; each turn is one event of its log."""
     events = turns.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "turn", "role", "text")
     return digest(render(final_messages(events)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a third of the ids is held out from fitting."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_on(docs, labels, fold(3) != 1))
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= POSITIVE).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; a quarter of the ids is held out from fitting."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = passage_attention.score_quality(docs, passage_attention.fit_on(docs, labels, fold(4) != 2))
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= POSITIVE).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark passages found in documents."""
+    return find_leaks(_table(spark, data_dir, "documents"), read_benchmark(_table(spark, data_dir, "benchmark")))
