@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.session import is_local_path, join_path, local_path
+from salescast.session import join_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,34 +25,39 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a commit marker or a spec) atomically enough for a marker."""
-    if is_local_path(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a commit marker or a spec) beside its place, then rename it into place.
+
+    A reader sees the old text or the new one, on any file system Spark can reach.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, target = _fs(spark, path)
+    new = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(new, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(fs.makeQualified(new), fs.makeQualified(target), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if is_local_path(path):
-        p = local_path(path)
-        if not os.path.exists(p):
-            return None
-        with open(p, encoding="utf-8") as fh:
-            return fh.read()
+    """The content of a small text file, or None if there is none."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
-    rows = spark.read.text(path).collect()
-    return "\n".join(r.value for r in rows)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
 
 
 def new_name(prefix: str) -> str:
@@ -127,20 +132,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     entries = []
     for path in paths:
-        if is_local_path(path):
-            p = local_path(path)
-            files = [p] if os.path.isfile(p) else sorted(
-                os.path.join(d, f) for d, _, fs in os.walk(p) for f in fs)
-            for f in files:
-                st = os.stat(f)
-                entries.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-        else:
-            fs, hpath = _fs(spark, path)
-            it = fs.listFiles(hpath, True)
-            while it.hasNext():
-                st = it.next()
-                entries.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(entries).encode("utf-8")).hexdigest()[:16]
+        fs, hpath = _fs(spark, path)
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
 
 
 def source_fingerprint(package_dir: str) -> str:

@@ -17,8 +17,7 @@ DATA = data_dir("sf0.001")
 
 
 def scratch(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    return tempfile.mkdtemp(prefix="incremental-test-", dir=root if root and os.path.isdir(root) else None)
+    return tempfile.mkdtemp(prefix="incremental-test-")
 
 
 def rows(df):
@@ -83,6 +82,15 @@ def test_stream_over_split_files_with_restart(spark):
     assert rows(state.totals()) == rows(sales_jobs.company_monthly_sales(spark, DATA))
 
 
+def test_stream_reads_a_table_of_part_files(spark):
+    """A table written by Spark is a folder; the stream must see all of its files."""
+    src = scratch(spark)
+    tables.invoice_lines(spark, DATA).repartition(3).write.parquet(os.path.join(src, "invoice_lines.parquet"))
+    state = MonthlySalesState(spark, os.path.join(src, "state"), calendar(spark, DATA))
+    jobs.run_monthly_sales_stream(jobs.table_stream(spark, src, "invoice_lines"), state, os.path.join(src, "checkpoint"))
+    assert rows(state.totals()) == rows(sales_jobs.company_monthly_sales(spark, DATA))
+
+
 def test_current_lines_merge_is_idempotent(spark):
     once = ledger_jobs.current_invoice_lines(spark, DATA)
     again = ledger_jobs.current_invoice_lines(spark, DATA)

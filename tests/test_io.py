@@ -12,8 +12,15 @@ from salescast.sources import store, tables
 
 
 def scratch(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    return tempfile.mkdtemp(prefix="io-test-", dir=root if root and os.path.isdir(root) else None)
+    return tempfile.mkdtemp(prefix="io-test-")
+
+
+def test_marker_is_replaced(spark):
+    path = "file:" + os.path.join(scratch(spark), "table", "_CURRENT.json")
+    assert store.read_text(spark, path) is None
+    for text in ("first", "zweite é\nline\n"):
+        store.write_text(spark, path, text)
+        assert store.read_text(spark, path) == text
 
 
 def test_headed_csv_round_trip_in_month_order(spark):
