@@ -1,8 +1,8 @@
 """Tree ensembles as arrays: exact path-dependent TreeSHAP and per-tree scoring on Arrow batches.
 
-MLlib has no Shapley values.  A saved forest's node table gives every node's
-split, children, prediction and weighted training count; those arrays (bounded
-by the model's size, not the data's) are broadcast, and each task explains
+A fitted ensemble gives every node's split, children, prediction and weighted
+training count; those arrays (bounded by the model's size, not the data's) are
+broadcast, and each task explains
 its own rows with a TreeSHAP recursion vectorised over the rows of a batch
 (Lundberg, Erion and Lee, 2018, algorithm 2).
 """
@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.operators.partitioning import sized
-from salescast.session import fresh_dir, join_path, ship_package
+from salescast.session import ship_package
 
 # Rows per task for tree scoring and explanation: the per-tree cost is mostly fixed.
 ROWS_PER_TASK = 20_000
@@ -53,39 +53,6 @@ class TreeArrays:
         return self.value[node]
 
 
-def ensemble_arrays(spark: SparkSession, model, kind: str) -> list[TreeArrays]:
-    """Save the model once and read its node table into arrays (one entry per tree)."""
-    path = fresh_dir(spark, "model-arrays")
-    model.write().save(path)
-    nodes = spark.read.parquet(join_path(path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats",
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        "nodeData.split.leftCategoriesOrThreshold").toPandas()
-    weights = {}
-    if kind == "boosting":
-        meta = spark.read.parquet(join_path(path, "treesMetadata")).select("treeID", "weights").toPandas()
-        weights = dict(zip(meta["treeID"], meta["weights"]))
-    out = []
-    for tree_id, g in nodes.groupby("treeID", sort=True):
-        g = g.sort_values("id")
-        n = int(g["id"].max()) + 1
-        left = np.full(n, -1, dtype=np.int64)
-        right = np.full(n, -1, dtype=np.int64)
-        feature = np.full(n, -1, dtype=np.int64)
-        threshold = np.zeros(n)
-        value = np.zeros(n)
-        cover = np.zeros(n)
-        ids = g["id"].to_numpy()
-        left[ids] = g["leftChild"].to_numpy()
-        right[ids] = g["rightChild"].to_numpy()
-        feature[ids] = g["featureIndex"].to_numpy()
-        threshold[ids] = [t[0] if t is not None and len(t) else 0.0 for t in g["leftCategoriesOrThreshold"]]
-        value[ids] = g["prediction"].to_numpy()
-        cover[ids] = [s[0] for s in g["impurityStats"]]
-        out.append(TreeArrays(left, right, feature, threshold, value, cover, float(weights.get(tree_id, 1.0))))
-    return out
-
-
 def _extend(path, pz, po, pi, n):
     length = len(path) + 1
     new = [[d, z, o, w.copy()] for d, z, o, w in path]
@@ -183,48 +150,6 @@ def shap_frame(df: DataFrame, feature_col_names: list[str], trees: list[TreeArra
     return sized(df.select(*key_cols, *names), ROWS_PER_TASK).mapInPandas(explain, schema)
 
 
-def prefix_predictions(df: DataFrame, feature_col_names: list[str], trees: list[TreeArrays],
-                       sizes: list[int], key_cols: list[str], depths: list[int] | None = None) -> DataFrame:
-    """Forest predictions from only the first ``k`` trees, cut at depth ``d``, for all ``k`` and ``d``.
-
-    Growing a forest adds independent trees, so the first k trees of a larger
-    forest are a k-tree forest.  When every feature is considered at every
-    split, splits are chosen top-down whatever the depth limit, so a tree cut
-    at depth d is the tree grown with maximum depth d.  One fit then scores a
-    whole grid of sizes and depths.  Columns are ``pred_<k>_<d>`` (``d`` is
-    ``full`` without cuts).
-    """
-    spark = df.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(trees)
-    names = list(feature_col_names)
-    cuts = list(depths) if depths else [None]
-
-    def label(size, depth):
-        return f"pred_{size}_{'full' if depth is None else depth}"
-
-    def score(batches):
-        model_trees = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[names].to_numpy(dtype=float)
-            out = {k: pdf[k].to_numpy() for k in key_cols}
-            for depth in cuts:
-                running = np.zeros(len(pdf))
-                done = 0
-                for size in sorted(sizes):
-                    for t in model_trees[done:size]:
-                        running += t.predict(x, depth)
-                    done = size
-                    out[label(size, depth)] = running / size
-            yield pd.DataFrame(out)
-
-    key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in key_cols)
-    schema = key_types + "".join(f", {label(s, d)} double" for d in cuts for s in sorted(sizes))
-    return sized(df.select(*key_cols, *names), ROWS_PER_TASK).mapInPandas(score, schema)
-
-
 def vector_to_columns(df: DataFrame, vector_col: str, names: list[str]) -> DataFrame:
     """Split an ML vector column into named double columns."""
     from pyspark.ml.functions import vector_to_array

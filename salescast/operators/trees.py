@@ -1,8 +1,8 @@
 """Pooled tree models over per-series scaled features, with a saved, reloadable bundle.
 
-One MLlib forest or boosted ensemble is fitted on the rows of all series at
-once (after per-series z-scoring), so training is a distributed MLlib job
-whatever the number of series.  Only the model and small metadata reach the
+One forest or boosted ensemble is fitted on the rows of all series at once
+(after per-series z-scoring), so training is a distributed job whatever the
+number of series.  Only the model and small metadata reach the
 driver.  A bundle holds the model, the per-series scaler table and the
 feature spec, so serving reproduces training exactly.
 """
@@ -13,46 +13,31 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomForestRegressionModel,
-                                   RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators import partitioning, scaling
+from salescast.operators import scaling
 from salescast.operators.features import FeatureSpec
+from salescast.operators.histogram_trees import Trainer, TreeEnsemble
 from salescast.session import join_path
 from salescast.sources import store
 
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Forest settings; ``features_per_split='all'`` considers every feature at each split."""
+    """Forest settings; every split considers all features."""
 
     n_trees: int = 1000
     max_depth: int = 6
     min_leaf: int = 1
     min_split: int = 2
-    features_per_split: str = "all"
     max_bins: int = 64
     seed: int = 42
 
-    def estimator(self) -> RandomForestRegressor:
-        # MLlib has no minimum-rows-to-split; requiring ceil(split / 2) rows in
-        # each child is the closest stricter rule.
-        min_node = max(self.min_leaf, -(-self.min_split // 2))
-        return RandomForestRegressor(
-            numTrees=self.n_trees, maxDepth=self.max_depth, minInstancesPerNode=min_node,
-            featureSubsetStrategy=self.features_per_split, maxBins=self.max_bins, seed=self.seed,
-            subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True, maxMemoryInMB=1024)
-
-    def effective(self) -> tuple:
-        return (self.n_trees, self.max_depth, max(self.min_leaf, -(-self.min_split // 2)))
-
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Squared-error boosting.  ``learning_rate`` is the shrinkage applied to each tree's fit
-    of the residuals; MLlib fits trees to twice the residual, so its step size is half of it."""
+    """Squared-error boosting; each tree draws its own rows and features."""
 
     rounds: int = 1000
     max_depth: int = 6
@@ -62,13 +47,6 @@ class BoostingParams:
     max_bins: int = 64
     seed: int = 42
 
-    def estimator(self) -> GBTRegressor:
-        return GBTRegressor(
-            maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_sample, featureSubsetStrategy=str(self.feature_sample),
-            lossType="squared", maxBins=self.max_bins, seed=self.seed, checkpointInterval=10,
-            cacheNodeIds=False)
-
 
 def scaled_rows(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler) -> DataFrame:
     """Rows with scaled features assembled into ``features`` and the scaled target as ``label``."""
@@ -79,20 +57,6 @@ def scaled_rows(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler
     return out.drop(*[f"{c}__z" for c in [*spec.features, spec.target]])
 
 
-# Boosting pays a scheduling cost per round and task, so it trains on few,
-# large partitions; a forest's cost is per row and tree, so it spreads its
-# rows over every core (each tree visits every row, so even small inputs gain).
-BOOSTING_ROWS_PER_PARTITION = 200_000
-FOREST_ROWS_PER_PARTITION = 16
-
-
-def sized(data: DataFrame, kind: str = "boosting") -> DataFrame:
-    if kind == "forest":
-        cores = data.sparkSession.sparkContext.defaultParallelism
-        return partitioning.sized(data, FOREST_ROWS_PER_PARTITION, max_partitions=cores)
-    return partitioning.sized(data, BOOSTING_ROWS_PER_PARTITION)
-
-
 def fit_scaler(train: DataFrame, spec: FeatureSpec) -> scaling.SeriesScaler:
     """Per-series z-scoring of every feature (calendar parts too) and the target."""
     return scaling.fit_standard(train, [*spec.features, spec.target], list(spec.keys))
@@ -102,10 +66,9 @@ def fit_scaler(train: DataFrame, spec: FeatureSpec) -> scaling.SeriesScaler:
 class ModelBundle:
     """A fitted model with the per-series scaler and feature spec it was trained with."""
 
-    model: object
+    model: TreeEnsemble
     scaler: scaling.SeriesScaler
     spec: FeatureSpec
-    kind: str
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Scale, predict and unscale; ``prediction_scaled`` keeps the model's own output."""
@@ -117,9 +80,9 @@ class ModelBundle:
 
     def save(self, path: str) -> str:
         spark = self.scaler.table.sparkSession
-        self.model.write().save(join_path(path, "model"))
+        self.model.save(spark, join_path(path, "model"))
         self.scaler.long().write.parquet(join_path(path, "scaler"))
-        meta = {"kind": self.kind, "spec": self.spec.to_json(), "features": self.spec.features}
+        meta = {"kind": self.model.kind, "spec": self.spec.to_json(), "features": self.spec.features}
         store.write_text(spark, join_path(path, "bundle.json"), json.dumps(meta))
         return path
 
@@ -127,28 +90,22 @@ class ModelBundle:
     def load(spark: SparkSession, path: str) -> "ModelBundle":
         meta = json.loads(store.read_text(spark, join_path(path, "bundle.json")))
         spec = FeatureSpec.from_json(meta["spec"])
-        reader = RandomForestRegressionModel if meta["kind"] == "forest" else GBTRegressionModel
-        model = reader.load(join_path(path, "model"))
+        model = TreeEnsemble.load(spark, join_path(path, "model"), meta["kind"])
         long_df = spark.read.parquet(join_path(path, "scaler"))
         scaler = scaling.SeriesScaler.from_long(long_df, list(spec.keys), [*spec.features, spec.target])
-        return ModelBundle(model, scaler, spec, meta["kind"])
+        return ModelBundle(model, scaler, spec)
 
 
 def fit_bundle(train: DataFrame, spec: FeatureSpec, params, scaler: scaling.SeriesScaler | None = None,
                ) -> ModelBundle:
     """Fit a pooled forest (``ForestParams``) or boosted ensemble (``BoostingParams``)."""
     scaler = scaler or fit_scaler(train, spec)
-    kind = "forest" if isinstance(params, ForestParams) else "boosting"
-    data = sized(scaled_rows(train, spec, scaler).select("features", "label"), kind).persist()
-    try:
-        model = params.estimator().fit(data)
-    finally:
-        data.unpersist()
-    return ModelBundle(model, scaler, spec, kind)
-
-
-def boosting_curve(bundle: ModelBundle, rows: DataFrame) -> list[float]:
-    """Scaled RMSE of the ensemble truncated after each round, over ``rows``."""
-    data = scaled_rows(rows, bundle.spec, bundle.scaler).select("features", "label")
-    losses = bundle.model.evaluateEachIteration(data, "squared")
-    return [float(x) ** 0.5 for x in losses]
+    with Trainer(scaled_rows(train, spec, scaler), [*spec.keys, "period"], params.max_bins) as trainer:
+        fit = trainer.forest if isinstance(params, ForestParams) else trainer.boosting
+        return ModelBundle(fit(params), scaler, spec)
+
+
+def boosting_curve(bundle: ModelBundle, rows: DataFrame) -> DataFrame:
+    """Scaled RMSE over ``rows`` of the ensemble truncated after each round."""
+    errors = bundle.model.squared_errors(scaled_rows(rows, bundle.spec, bundle.scaler))
+    return errors.select("round", F.sqrt("mse").alias("rmse"))

@@ -10,18 +10,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 import os
-from concurrent.futures import ThreadPoolExecutor
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salescast.operators import recursive, sales, scaling, shap, splits, trees
 from salescast.operators.evaluation import regression_metrics
 from salescast.operators.features import SERVING, FeatureSpec, feature_table
+from salescast.operators.histogram_trees import Trainer, held_out_errors
 from salescast.plans.common import calendar, current_lines, data_key, job_root
 from salescast.plans.feature_jobs import serving_features
 from salescast.plans.series_jobs import clean
@@ -123,9 +120,7 @@ def boosting_holdout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled holdout RMSE after each of the 1,000 boosting rounds."""
     bundle, _ = _fitted(spark, data_dir, "boosting_backtest", BOOSTING)
     test = holdout_rows(spark, data_dir).filter(F.col("split") == "test")
-    curve = trees.boosting_curve(bundle, test)
-    schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("rmse", T.DoubleType())])
-    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(curve)], schema)
+    return trees.boosting_curve(bundle, test)
 
 
 def trained_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +149,7 @@ def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
         scaled = trees.scaled_rows(test, SERVING, bundle.scaler)
         wide = shap.vector_to_columns(scaled.select("series_id", "period", "features"), "features",
                                       SERVING.features)
-        arrays = shap.ensemble_arrays(spark, bundle.model, "forest")
-        frame = shap.shap_frame(wide, SERVING.features, arrays, "forest", ["series_id", "period"])
+        frame = shap.shap_frame(wide, SERVING.features, bundle.model.trees, "forest", ["series_id", "period"])
         _BUNDLES[key] = store.publish(frame, job_root(spark, "shap_attributions", data_dir), "attributions")
     return spark.read.parquet(_BUNDLES[key])
 
@@ -169,58 +163,26 @@ def shap_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def _grid_settings() -> list[tuple[int, int, int, int]]:
-    return list(product(GRID_TREES, GRID_DEPTH, GRID_SPLIT, GRID_LEAF))
-
-
-def _min_node(split: int, leaf: int) -> int:
-    return max(leaf, math.ceil(split / 2))
-
-
 def grid_search(rows: DataFrame, spec: FeatureSpec, scaler: scaling.SeriesScaler, folds: int = GRID_FOLDS,
-                parallelism: int = 4) -> DataFrame:
+                sizes: list[int] = GRID_TREES, depths: list[int] = GRID_DEPTH, min_splits: list[int] = GRID_SPLIT,
+                min_leaves: list[int] = GRID_LEAF) -> DataFrame:
     """Mean fold MSE (scaled units) of every grid setting over contiguous per-series folds.
 
-    Settings MLlib cannot tell apart (the same minimum rows per child) share
-    one fit per fold.  That fit grows the largest forest to the largest depth
-    once and is scored as its first 100, 250 and 500 trees cut at each grid
-    depth, which are exactly the smaller forests MLlib would grow.  Fits run
-    as concurrent Spark jobs.
+    A tree depends only on its number, the seed and its rows, so the first 100 trees of 500 are the
+    forest of 100; limits on depth and rows to split are exact cuts.  One fit for each fold and
+    minimum of rows per leaf therefore scores every setting.
     """
-    spark = rows.sparkSession
-    keys = list(spec.keys)
-    data = splits.contiguous_folds(rows, folds, keys)
-    scaled = trees.scaled_rows(data, spec, scaler).select(*keys, "period", "fold", "features", "label")
-    scaled = trees.sized(scaled, "forest").persist()
-    min_nodes = sorted({_min_node(s, leaf) for _, _, s, leaf in _grid_settings()})
-    sizes, depths = sorted(GRID_TREES), sorted(GRID_DEPTH)
-
-    def run(node_fold):
-        min_node, fold = node_fold
-        params = trees.ForestParams(n_trees=max(sizes), max_depth=max(depths), min_leaf=min_node, min_split=2)
-        model = params.estimator().fit(scaled.filter(F.col("fold") != fold).select("features", "label"))
-        arrays = shap.ensemble_arrays(spark, model, "forest")
-        valid = shap.vector_to_columns(scaled.filter(F.col("fold") == fold), "features", spec.features)
-        preds = shap.prefix_predictions(valid.select(*keys, "period", "label", *spec.features),
-                                        spec.features, arrays, sizes, [*keys, "period", "label"], depths)
-        mse = preds.agg(*[F.avg((F.col(f"pred_{k}_{d}") - F.col("label")) ** 2).alias(f"{k}_{d}")
-                          for k in sizes for d in depths]).first()
-        return [(d, min_node, fold, k, float(mse[f"{k}_{d}"])) for k in sizes for d in depths]
-
-    jobs = [(m, f) for m in min_nodes for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = [r for part in pool.map(run, jobs) for r in part]
-    scaled.unpersist()
-    by_setting: dict[tuple, list[float]] = {}
-    for depth, min_node, _, k, mse in results:
-        by_setting.setdefault((k, depth, min_node), []).append(mse)
-    out = []
-    for n_trees, depth, split, leaf in _grid_settings():
-        fold_mse = by_setting[(n_trees, depth, _min_node(split, leaf))]
-        out.append((n_trees, depth, split, leaf, sum(fold_mse) / len(fold_mse)))
-    best = min(out, key=lambda r: (r[4], r[0], r[1], r[2], r[3]))
-    schema = ("n_trees int, max_depth int, min_split int, min_leaf int, mean_mse double, chosen boolean")
-    return spark.createDataFrame([(*r, r == best) for r in out], schema)
+    data = splits.contiguous_folds(rows, folds, list(spec.keys))
+    schema = "n_trees int, max_depth int, min_split int, min_leaf int, fold int, mse double"
+    numbers = [r["fold"] for r in data.select("fold").distinct().orderBy("fold").collect()]
+    with Trainer(trees.scaled_rows(data, spec, scaler), [*spec.keys, "period"], 64) as trainer:
+        errors = trainer.run_all([(held_out_errors, schema, fold, leaf, sizes, depths, min_splits, 42)
+                                  for leaf in min_leaves for fold in numbers])
+    setting = ["n_trees", "max_depth", "min_split", "min_leaf"]
+    means = errors.groupby(setting, as_index=False)["mse"].mean().rename(columns={"mse": "mean_mse"})
+    means = means.sort_values(["mean_mse", *setting], ignore_index=True)
+    means["chosen"] = means.index == 0
+    return rows.sparkSession.createDataFrame(means, schema.split(", fold")[0] + ", mean_mse double, chosen boolean")
 
 
 def _tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, trees.ModelBundle, str]:

@@ -6,11 +6,12 @@ from math import factorial
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from salescast.operators import neural, recursive, sarima, shap
+from salescast.operators import histogram_trees, neural, recursive, sarima, shap, splits, trees
 from salescast.operators.features import FeatureSpec
+from salescast.operators.histogram_trees import Trainer, TreeEnsemble
+from salescast.plans.model_jobs import grid_search
 
 
 def _conditional_expectation(tree, x, subset, node=0):
@@ -38,25 +39,30 @@ def _brute_force_shap(tree, x, m):
     return phi
 
 
+def _training_rows(spark, x, y):
+    """Rows with an id, one column per feature and the assembled vector."""
+    names = list("abcd")[:x.shape[1]]
+    df = spark.createDataFrame([(i, *map(float, r), float(t)) for i, (r, t) in enumerate(zip(x, y))],
+                               "id long, " + "".join(f"{n} double, " for n in names) + "label double")
+    return VectorAssembler(inputCols=names, outputCol="features").transform(df)
+
+
 def test_tree_shap_matches_brute_force_and_adds_up(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 4))
     y = 2 * x[:, 0] - x[:, 1] * (x[:, 2] > 0) + 0.1 * rng.normal(size=300)
-    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, "
-                                                                                  "c double, d double, label double")
-    data = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df)
-    model = RandomForestRegressor(numTrees=3, maxDepth=4, seed=42, featureSubsetStrategy="all").fit(data)
-    trees = shap.ensemble_arrays(spark, model, "forest")
+    data = _training_rows(spark, x, y)
+    with Trainer(data, ["id"], 32) as trainer:
+        model = trainer.forest(trees.ForestParams(n_trees=3, max_depth=4))
     sample = x[:20]
-    for t in trees:
+    for t in model.trees:
         phi = np.zeros_like(sample)
         shap.tree_shap(t, sample, phi)
         for r in range(len(sample)):
             np.testing.assert_allclose(phi[r], _brute_force_shap(t, sample[r], 4), atol=1e-9)
         np.testing.assert_allclose(phi.sum(axis=1) + t.expected_value(), t.predict(sample), atol=1e-9)
-    frame = shap.shap_frame(df.withColumn("id", F.monotonically_increasing_id()), ["a", "b", "c", "d"],
-                            trees, "forest", ["id"])
-    pred = model.transform(data.withColumn("id", F.monotonically_increasing_id()))
+    frame = shap.shap_frame(data, ["a", "b", "c", "d"], model.trees, "forest", ["id"])
+    pred = model.transform(data)
     check = (frame.groupBy("id").agg((F.sum("shap") + F.first("base_value")).alias("total"))
              .join(pred.select("id", "prediction"), "id"))
     assert check.filter(F.abs(F.col("total") - F.col("prediction")) > 1e-6).count() == 0
@@ -115,25 +121,79 @@ def test_sarima_recovers_planted_autoregression():
     np.testing.assert_allclose(rebuilt, y[40:], atol=1e-9)
 
 
-def test_cut_deep_forest_equals_shallow_forest(spark):
+def _wavy(n):
     rng = np.random.default_rng(11)
-    x = rng.normal(size=(400, 3))
-    y = np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + 0.1 * rng.normal(size=400)
-    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)],
-                               "a double, b double, c double, label double")
-    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df).cache()
-
-    def forest(depth):
-        model = RandomForestRegressor(numTrees=8, maxDepth=depth, seed=42, featureSubsetStrategy="all",
-                                      minInstancesPerNode=3).fit(data)
-        return shap.ensemble_arrays(spark, model, "forest")
-
-    deep = forest(6)
-    for depth in (2, 4):
-        shallow = np.mean([t.predict(x) for t in forest(depth)], axis=0)
-        cut = np.mean([t.predict(x, max_depth=depth) for t in deep], axis=0)
-        np.testing.assert_allclose(shallow, cut, atol=1e-12)
-    prefix = np.mean([t.predict(x) for t in deep[:4]], axis=0)
-    frame = shap.prefix_predictions(df.withColumn("id", F.monotonically_increasing_id()), ["a", "b", "c"],
-                                    deep, [4, 8], ["id"], [2, 6]).orderBy("id").toPandas()
-    np.testing.assert_allclose(frame["pred_4_6"].to_numpy(), prefix, atol=1e-12)
+    x = rng.normal(size=(n, 3))
+    return x, np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + 0.1 * rng.normal(size=n)
+
+
+def test_cut_deep_forest_equals_forest_grown_with_the_limits(spark):
+    x, y = _wavy(400)
+    with Trainer(_training_rows(spark, x, y), ["id"], 32) as trainer:
+        deep = trainer.run(histogram_trees.forest_trees, histogram_trees.NODE_SCHEMA,
+                           trees.ForestParams(n_trees=8, max_depth=6, min_leaf=3), range(8))
+        for depth, split in [(2, 2), (4, 12), (6, 25)]:
+            params = trees.ForestParams(n_trees=4, max_depth=depth, min_leaf=3, min_split=split)
+            grown = np.mean([t.predict(x) for t in trainer.forest(params).trees], axis=0)
+            cut = [histogram_trees.cut_values(t, x, [depth], [split])[0, 0]
+                   for t in TreeEnsemble(deep, "forest").trees[:4]]
+            np.testing.assert_allclose(grown, np.mean(cut, axis=0), atol=1e-12)
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosting"])
+def test_fit_does_not_depend_on_the_number_of_tasks(spark, kind):
+    x, y = _wavy(500)
+    params = (trees.ForestParams(n_trees=5, max_depth=4) if kind == "forest"
+              else trees.BoostingParams(rounds=12, max_depth=4))
+    with Trainer(_training_rows(spark, x, y), ["id"], 32) as trainer:
+        fits = []
+        for tasks in (1, 3):
+            trainer.tasks, trainer.at_once = tasks, 1
+            fits.append(getattr(trainer, kind)(params).nodes)
+    assert fits[0].equals(fits[1])
+
+
+def test_boosting_shrinks_every_tree_and_draws_features_per_tree(spark):
+    x, y = _wavy(600)
+    y = y - y.mean()
+    with Trainer(_training_rows(spark, x, y), ["id"], 64) as trainer:
+        model = trainer.boosting(trees.BoostingParams(rounds=60, max_depth=3, learning_rate=0.1, row_sample=1.0,
+                                                      feature_sample=0.67))
+    left = y.copy()
+    for tree in model.trees:
+        assert len(set(tree.feature[tree.feature >= 0])) <= 2
+        leaf_means = tree.predict(x)
+        for value in np.unique(leaf_means):
+            assert value == pytest.approx(0.1 * left[leaf_means == value].mean(), abs=1e-6)
+        left -= leaf_means
+    assert np.mean(left ** 2) < 0.3 * np.mean(y ** 2)
+    curve = model.squared_errors(_training_rows(spark, x, y)).orderBy("round").toPandas()
+    assert len(curve) == 60
+    assert curve["mse"].iloc[-1] == pytest.approx(np.mean(left ** 2))
+
+
+def test_grid_scores_equal_separate_fits(spark):
+    x, y = _wavy(90)
+    months = [f"{2070 + i // 12}-{i % 12 + 1:02d}" for i in range(90)]
+    rows = spark.createDataFrame([(1, m, *map(float, r), float(t)) for m, r, t in zip(months, x, y)],
+                                 "series_id long, period string, year double, month double, lag_1 double, sales double")
+
+    class Spec:
+        keys, features, target = ("series_id",), ["year", "month", "lag_1"], "sales"
+
+    scaler = trees.fit_scaler(rows, Spec)
+    got = grid_search(rows, Spec, scaler, 3, [2, 5], [2, 4], [6, 20], [3]).toPandas()
+    assert len(got) == 8 and got["chosen"].sum() == 1
+    assert got.loc[got["chosen"], "mean_mse"].item() == got["mean_mse"].min()
+    data = trees.scaled_rows(splits.contiguous_folds(rows, 3, ["series_id"]), Spec, scaler).persist()
+    errors = []
+    for fold in range(3):
+        number = sorted(r["fold"] for r in data.select("fold").distinct().collect())[fold]
+        with Trainer(data, ["series_id", "period"], 64) as whole, \
+                Trainer(data.where(F.col("fold") != number), ["series_id", "period"], 64) as part:
+            part.edges = whole.edges
+            model = part.forest(trees.ForestParams(n_trees=5, max_depth=4, min_leaf=3, min_split=6))
+        scored = model.transform(data.where(F.col("fold") == number))
+        errors.append(scored.select(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0])
+    one = got.query("n_trees == 5 and max_depth == 4 and min_split == 6")["mean_mse"].item()
+    assert one == pytest.approx(np.mean(errors), rel=1e-5)
