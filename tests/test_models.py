@@ -121,6 +121,38 @@ def test_sarima_recovers_planted_autoregression():
     np.testing.assert_allclose(rebuilt, y[40:], atol=1e-9)
 
 
+def _planted_seasonal(n=400):
+    """Levels whose double difference is a first-order moving average with a yearly factor."""
+    rng = np.random.default_rng(5)
+    e = rng.normal(size=n)
+    w = e.copy()
+    w[1:] -= 0.8 * e[:-1]
+    w[12:] -= 0.6 * e[:-12]
+    w[13:] += 0.48 * e[:-13]
+    return 500 + sarima.undifference(np.zeros(13), w)
+
+
+def test_sarima_finds_planted_terms_whatever_the_unit():
+    y = _planted_seasonal()
+    order, fit = sarima.search(y)
+    assert order[1] >= 1 and order[3] >= 1
+    assert fit["aic"] <= sarima.fit_arma(sarima.difference(y), 0, 1, 0, 1)["aic"]
+    assert sarima.search(y * 1000)[0] == order
+    planted = sarima.fit_arma(sarima.difference(y), 0, 1, 0, 1)["ma"]
+    assert planted[1] == pytest.approx(-0.8, abs=0.15)
+    assert planted[12] == pytest.approx(-0.6, abs=0.15)
+    assert planted[13] == pytest.approx(planted[1] * planted[12])
+
+
+def test_sarima_keeps_the_season_over_a_missing_month(spark):
+    shape = np.array([3.0, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8])
+    rows = [(1, f"{2070 + i // 12}-{i % 12 + 1:02d}", float(100 * shape[i % 12])) for i in range(96) if i != 40]
+    clean = spark.createDataFrame(rows, "series_id long, period string, sales double")
+    got = sarima.holdout_forecast(clean, 0.2).toPandas()
+    assert len(got) == 19
+    np.testing.assert_allclose(got["forecast"], got["actual"], rtol=1e-6)
+
+
 def _wavy(n):
     rng = np.random.default_rng(11)
     x = rng.normal(size=(n, 3))
