@@ -45,6 +45,48 @@ compared AS (
 FORECAST_VS_ACTUAL_SQL = _COMPARED_CTE + "SELECT * FROM compared"
 
 
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often actual sales fall inside the published bands, per model and stated level."""
+    return published.interval_coverage(tables.forecast_intervals(spark, data_dir), forecast_vs_actual(spark, data_dir))
+
+
+FORECAST_INTERVAL_COVERAGE_SQL = _COMPARED_CTE + """,
+bands AS (
+  SELECT DISTINCT b.*, c.model_name, c.actual FROM forecast_intervals b JOIN compared c USING (forecast_id)
+  WHERE c.actual IS NOT NULL AND lower_sales IS NOT NULL AND upper_sales IS NOT NULL
+    AND NOT isnan(lower_sales) AND NOT isnan(upper_sales))
+SELECT model_name, level_pct, count(*) AS n,
+  count(*) FILTER (actual BETWEEN lower_sales AND upper_sales) AS n_inside,
+  count(*) FILTER (actual < lower_sales) AS n_below, count(*) FILTER (actual > upper_sales) AS n_above,
+  count(*) FILTER (actual BETWEEN lower_sales AND upper_sales) / count(*) AS coverage
+FROM bands GROUP BY ALL
+"""
+
+
+def published_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether published forecasts beat the seasonal naive forecast that could be made at the time."""
+    return published.skill_over_naive(tables.published_forecasts(spark, data_dir), clean(spark, data_dir),
+                                      tables.monthly_series(spark, data_dir))
+
+
+PUBLISHED_FORECAST_SKILL_SQL = CLEAN_SERIES_CTE + """,
+known AS (
+  SELECT f.forecast_id, f.model_name, f.step, f.forecast_sales, c.sales AS actual, l.sales AS naive,
+    row_number() OVER (PARTITION BY f.forecast_id ORDER BY l.loaded_at DESC, l.period, l.sales DESC NULLS LAST) AS k
+  FROM published_forecasts f
+  JOIN clean c ON c.series_id = f.series_id AND c.period = f.forecast_period
+  JOIN labelled l ON l.series_id = f.series_id AND l.loaded_at <= f.run_at
+    AND l.cp = lpad(CAST(CAST(substr(f.forecast_period, 1, 4) AS INTEGER) - 1 AS VARCHAR), 4, '0')
+               || substr(f.forecast_period, 5)
+  WHERE f.forecast_sales IS NOT NULL AND NOT isnan(f.forecast_sales))
+SELECT model_name, step, count(*) AS n, avg(abs(actual - forecast_sales)) AS mae,
+  avg(abs(actual - naive)) AS naive_mae,
+  avg(abs(actual - forecast_sales)) / nullif(avg(abs(actual - naive)), 0) AS mae_ratio,
+  count(*) FILTER (abs(actual - forecast_sales) < abs(actual - naive)) AS n_better
+FROM known WHERE k = 1 AND naive IS NOT NULL AND NOT isnan(naive) GROUP BY ALL
+"""
+
+
 def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE and R2 of each published run against actual sales."""
     return published.run_accuracy(forecast_vs_actual(spark, data_dir))

@@ -62,6 +62,13 @@ PUBLISHED_FORECASTS = T.StructType([
     T.StructField("forecast_sales", T.DoubleType()),
 ])
 
+FORECAST_INTERVALS = T.StructType([
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("level_pct", T.IntegerType()),
+    T.StructField("lower_sales", T.DoubleType()),
+    T.StructField("upper_sales", T.DoubleType()),
+])
+
 FORECAST_QUESTIONS = T.StructType([
     T.StructField("question_id", T.LongType()),
     T.StructField("series_id", T.LongType()),
@@ -77,6 +84,7 @@ SCHEMAS = {
     "companies": COMPANIES,
     "monthly_series": MONTHLY_SERIES,
     "published_forecasts": PUBLISHED_FORECASTS,
+    "forecast_intervals": FORECAST_INTERVALS,
     "forecast_questions": FORECAST_QUESTIONS,
 }
 
@@ -106,6 +114,10 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monthly_series")
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forecast_intervals")
+
+
 def published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "published_forecasts")
 

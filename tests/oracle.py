@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["invoice_lines", "bs_months", "companies", "monthly_series", "published_forecasts",
-          "forecast_questions"]
+          "forecast_intervals", "forecast_questions"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -56,11 +56,13 @@ CASES = [
     ("forecast_vs_actual", Q.forecast_vs_actual, Q.FORECAST_VS_ACTUAL_SQL),
     ("published_forecast_accuracy", Q.published_forecast_accuracy, Q.PUBLISHED_FORECAST_ACCURACY_SQL),
     ("published_model_comparison", Q.published_model_comparison, Q.PUBLISHED_MODEL_COMPARISON_SQL),
+    ("forecast_interval_coverage", Q.forecast_interval_coverage, Q.FORECAST_INTERVAL_COVERAGE_SQL),
+    ("published_forecast_skill", Q.published_forecast_skill, Q.PUBLISHED_FORECAST_SKILL_SQL),
     ("forecast_revision_drift", Q.forecast_revision_drift, Q.FORECAST_REVISION_DRIFT_SQL),
     ("forecast_range_answers", Q.forecast_range_answers, Q.FORECAST_RANGE_ANSWERS_SQL),
 ]
 
-LOOSE = {"top_outlets_by_fiscal_year", "rolling_window_stats", "training_feature_table",
+LOOSE = {"published_forecast_skill", "top_outlets_by_fiscal_year", "rolling_window_stats", "training_feature_table",
          "serving_feature_table", "trailing_state", "published_forecast_accuracy",
          "published_model_comparison", "forecast_range_answers"}
 

@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import normalised
 from salescast.plans import ledger_jobs, sales_jobs
-from salescast.plans.common import calendar
+from salescast.plans.common import calendar, job_root
 from salescast.sources import tables
 from salescast.streaming import jobs
 from salescast.streaming.refresh import MonthlySalesState, incremental_refresh
@@ -112,3 +113,13 @@ def test_streamed_answers_equal_batch_answers_across_restarts(spark):
     batch = question_jobs.forecast_question_answers(spark, DATA).select(*cols)
     assert streamed.count() == batch.count() == tables.forecast_questions(spark, DATA).count()
     assert normalised([tuple(r) for r in streamed.collect()]) == normalised([tuple(r) for r in batch.collect()])
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_monthly_sales, jobs.incremental_monthly_refresh])
+def test_second_run_of_a_job_applies_nothing_new(spark, job):
+    first = rows(job(spark, DATA))
+    state = MonthlySalesState(spark, os.path.join(job_root(spark, job.__name__, DATA), "state"), calendar(spark, DATA))
+    before = state.marker()
+    assert before["version"] >= 1
+    assert rows(job(spark, DATA)) == first == rows(sales_jobs.company_monthly_sales(spark, DATA))
+    assert state.marker() == before
