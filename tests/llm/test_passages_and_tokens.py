@@ -38,5 +38,10 @@ def test_counts_equal_the_tokenizer(spark, frame, prose):
     texts = [None, "", " ", "  ", "a", " a", "a ", "a  ", "a   b\n\n c\td", "<s> </s> <unk>", "▁x▁ y", "日本語 \U0001f600 é", prose(1, 500),
              "The theory  of\r\nwhat\x00 is", "x" * 5000]
     tokenizer = sentencepiece.SentencePieceProcessor(model_file=path)
-    got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(frame(list(enumerate(texts))), path).collect()}
-    assert got == {i: (len((t or "").encode()), len(tokenizer.encode(t or ""))) for i, t in enumerate(texts)}
+    want = {i: (len((t or "").encode()), len(tokenizer.encode(t or ""))) for i, t in enumerate(texts)}
+    for common in (1, 20, 1_000_000):  # all, some and no pre-tokens joined by a shuffle
+        counts = count_tokens(frame(list(enumerate(texts))), path, common=common)
+        assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in counts.collect()} == want
+    repeated = count_tokens(frame([(None, "one two"), (None, "one two"), (3, None)]), path).collect()
+    assert sorted(r.n_tokens for r in repeated) == [0, 2, 2]
+    assert count_tokens(frame([]), path).count() == 0
