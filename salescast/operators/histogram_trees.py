@@ -32,6 +32,14 @@ NODE_SCHEMA = ("tree int, node int, left int, right int, feature int, threshold
 _BOOTSTRAP = np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 12)]))
 
 
+def uniform(key: np.ndarray, seed: int, number: int) -> np.ndarray:
+    """Draw ``number`` from [0, 1) for each row key, the same in every task and run."""
+    mixed = key + np.uint64((seed * 1_000_003 + number + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+
+
 @dataclass
 class BinnedRows:
     """One task's rows: bin codes per feature, fixed-point targets, sampling keys and folds."""
@@ -43,11 +51,7 @@ class BinnedRows:
     edges: list[np.ndarray]
 
     def uniform(self, seed: int, tree: int) -> np.ndarray:
-        """A repeatable draw from [0, 1) for each row."""
-        mixed = self.key + np.uint64((seed * 1_000_003 + tree + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+        return uniform(self.key, seed, tree)
 
     def bootstrap(self, seed: int, tree: int) -> np.ndarray:
         return np.searchsorted(_BOOTSTRAP, self.uniform(seed, tree), side="right").astype(float)

@@ -229,3 +229,29 @@ def test_grid_scores_equal_separate_fits(spark):
         errors.append(scored.select(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0])
     one = got.query("n_trees == 5 and max_depth == 4 and min_split == 6")["mean_mse"].item()
     assert one == pytest.approx(np.mean(errors), rel=1e-5)
+
+
+@pytest.mark.parametrize("kind", ["mlp", "lstm"])
+def test_networks_learn_the_same_from_any_partitions(spark, kind):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 3))
+    rows = spark.createDataFrame([(i, *map(float, v), float(v[0] - 0.5 * v[2])) for i, v in enumerate(x)],
+                                 "id long, a double, b double, c double, y double")
+    params = neural.mlp_init(3, (8, 5), 1) if kind == "mlp" else neural.lstm_init((4, 3), 1)
+    settings = neural.Training(epochs=5, batches=2, lr=0.02, held_out=0.1)
+    fits = [neural.train(rows.repartition(n), ["a", "b", "c"], "y", ["id"], kind, params, settings, per_task)
+            for n, per_task in ((1, 1000), (4, 1000), (3, 10))]
+    for weights, history in fits:
+        assert history[-1] < history[0]
+        np.testing.assert_allclose(history, fits[0][1], rtol=1e-6)
+        for mine, first in zip(weights, fits[0][0]):
+            np.testing.assert_allclose(mine, first, atol=1e-6)
+    assert neural.train(rows.where("false"), ["a", "b", "c"], "y", ["id"], kind, params, settings)[1] == []
+
+
+def test_training_stops_early_and_keeps_the_best_weights():
+    losses = iter([3.0, 1.0, 2.0, 2.0, 0.5])
+    totals = lambda params, epoch, batch: np.array([1.0, next(losses), 1.0])
+    weights, history = neural._descend(totals, [np.zeros(1)], neural.Training(epochs=5, lr=0.1, patience=2))
+    assert history == [3.0, 1.0, 2.0, 2.0]
+    assert weights[0][0] == pytest.approx(-0.1)  # after one step, where the loss was 1
