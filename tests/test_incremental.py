@@ -1,8 +1,10 @@
 """Incremental and streaming monthly sales equal the batch totals, whatever the batching or restarts."""
 
 import os
+import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,8 +120,23 @@ def test_streamed_answers_equal_batch_answers_across_restarts(spark):
 @pytest.mark.parametrize("job", [jobs.streaming_monthly_sales, jobs.incremental_monthly_refresh])
 def test_second_run_of_a_job_applies_nothing_new(spark, job):
     first = rows(job(spark, DATA))
-    state = MonthlySalesState(spark, os.path.join(job_root(spark, job.__name__, DATA), "state"), calendar(spark, DATA))
+    root = (job_root(spark, job.__name__, DATA) if job is jobs.incremental_monthly_refresh
+            else jobs.stream_root(spark, job.__name__, DATA, "invoice_lines"))
+    state = MonthlySalesState(spark, os.path.join(root, "state"), calendar(spark, DATA))
     before = state.marker()
     assert before["version"] >= 1
     assert rows(job(spark, DATA)) == first == rows(sales_jobs.company_monthly_sales(spark, DATA))
     assert state.marker() == before
+
+
+def test_rewritten_single_file_is_read_again(spark):
+    """A table kept as one file grows by being rewritten; the next run has its new rows too."""
+    src = scratch(spark)
+    for name in ("bs_months", "published_forecasts"):
+        shutil.copyfile(os.path.join(DATA, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    whole = {name: pq.read_table(os.path.join(DATA, f"{name}.parquet")) for name in ("invoice_lines", "forecast_questions")}
+    for part in (2, 1):
+        for name, table in whole.items():
+            pq.write_table(table.slice(0, len(table) // part), os.path.join(src, f"{name}.parquet"))
+        assert rows(jobs.streaming_monthly_sales(spark, src)) == rows(sales_jobs.company_monthly_sales(spark, src))
+        assert jobs.streaming_question_answers(spark, src).count() == len(whole["forecast_questions"]) // part
