@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salescast.llm import decontamination, mixing, sharding, toxicity
 from salescast.llm.queries import SHARDS
-from salescast.llm.similarity_join import similar_documents
+from salescast.llm.similarity_join import one_of_each_group
 from salescast.llm.staging import stage
 
 
@@ -25,12 +25,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by 80% common five-word shingles, the one with the smallest id.
-
-    Only the ids to remove are sent to the documents; rows with a NULL id stay.
-    """
-    groups = stage(similar_documents(docs), "groups")
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Of documents linked by 80% common five-word shingles, the one with the smallest id."""
+    return one_of_each_group(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

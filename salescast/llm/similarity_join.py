@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
@@ -78,11 +78,11 @@ def _sketches(k: int, rows_per_band: int):
                 band = mix(band + np.arange(bands, dtype=np.uint64))
                 signature = mix(slots).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, n), pa.array(sizes), pa.array(key.view(np.int64)),
+                    batch.column(0).slice(at, n), batch.column(2).slice(at, n), pa.array(sizes), pa.array(key.view(np.int64)),
                     pa.array([s.tobytes() for s in signature], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32),
                                              pa.array(band.view(np.int64).ravel()))],
-                    names=["id", "n_shingles", "set_key", "signature", "bands"])
+                    names=["id", "text_key", "n_shingles", "set_key", "signature", "bands"])
     return run
 
 
@@ -191,27 +191,31 @@ def _search(k: int, percent: int):
     return run
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``n_shingles``, ``component_id``, ``n_links``.
+def text_key(text_col: str) -> Column:
+    """A hash that tells apart the texts of rows with one id."""
+    return F.xxhash64(text_col)
 
-    Two documents link when their distinct lower-cased word shingles overlap by
-    at least ``percent`` of their union.  ``component_id`` is the smallest id
-    reachable by links; ``n_links`` counts the different shingle sets a
-    document's own set links with, copies aside.  NULL, empty and blank texts have no
-    shingles and link with nothing.  Documents with a NULL id keep a row, with a
-    NULL component.  Repeated rows are copies of each other.
+
+def linked_rows(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id``, ``text_key``, ``n_shingles``, ``component`` and ``n_links``.
+
+    Documents are linked as in ``similar_documents``.  ``component`` is a number
+    that linked rows share, whatever their ids; it is NULL for texts without shingles.
     """
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_key(text_col).alias("text_key"))
     sketches = stage(texts.mapInArrow(
         _sketches(shingle_words, band_rows(percent)),
-        f"id {kind}, n_shingles long, set_key long, signature binary, bands array<long>"), "sketches")
-    named = sketches.where("n_shingles > 0 and id is not null")
-    classes = named.groupBy("set_key").agg(F.min("id").alias("id"))
-    single = named.join(classes, ["set_key", "id"])
+        f"id {kind}, text_key long, n_shingles long, set_key long, signature binary, bands array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    # One row stands for all that have its shingles, also for repeats of itself.
+    chosen = (sketches.where("n_shingles > 0").groupBy("set_key")
+              .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "row")).alias("of"))
+              .select("set_key", "of.row"))
+    single = sketches.join(chosen, ["set_key", "row"])
 
     bands = single.select("set_key", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -220,29 +224,69 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
              .groupBy(bucket.alias("bucket")).applyInArrow(_families(least_matches(percent)), "a long, b long"))
     families = connected_components(edges).withColumnRenamed("node", "set_key")
 
-    members = families.join(single.select("set_key", "id", "n_shingles"), "set_key")
+    members = families.join(single.select("set_key", F.col("id").alias("of_id"), F.col("text_key").alias("of_text"),
+                                          "n_shingles"), "set_key")
     blocks = (members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
               .select("component", F.ceil(F.col("weight") / FAMILY_SHINGLES).alias("n_blocks")))
     own = (members.join(blocks, "component")
+           .join(texts, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("text_key")))
+           .groupBy("set_key", "component", "n_blocks").agg(F.first("text").alias("text"))
            .withColumn("block", F.pmod(F.xxhash64("set_key"), "n_blocks"))
            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-           .select("set_key", "id", "component", "block", F.least("block", "with").alias("low"),
+           .select("set_key", "text", "component", "block", F.least("block", "with").alias("low"),
                    F.greatest("block", "with").alias("high")))
-    links = stage(own.join(texts, "id").groupBy("component", "low", "high")
+    links = stage(own.groupBy("component", "low", "high")
                   .applyInArrow(_search(shingle_words, percent), "a long, b long, n_links long"), "links")
 
     joined = connected_components(links).withColumnRenamed("node", "set_key")
     counts = links.groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("n_links"))
-    grouped = classes.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    named_sets = (grouped.join(least, "component").join(counts, "set_key", "left")
-                  .select("set_key", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    found = joined.join(counts, "set_key", "left")
     out = sketches.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")))
-    return (out.join(named_sets, "set_key", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+    return (out.join(found, "set_key", "left")
+            .select("id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
+def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id_col``, ``n_shingles``, ``component_id``, ``n_links``.
+
+    Two documents link when their distinct lower-cased word shingles overlap by
+    at least ``percent`` of their union.  ``component_id`` is the smallest id
+    reachable by links; ``n_links`` counts the different shingle sets a
+    document's own set links with, copies aside.  NULL, empty and blank texts have no
+    shingles and link with nothing.  Documents with a NULL id link as others do and keep
+    a row, with a NULL component.  Repeated rows are copies of each other.
+    """
+    rows = stage(linked_rows(docs, shingle_words, percent, id_col, text_col), "rows")
+    least = rows.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    return (rows.join(least, "component", "left")
+            .select(F.col("id").alias(id_col), "n_shingles",
+                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"), "n_links"))
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that link with a kept one, directly or through others.
+
+    Of each group the row with the smallest id stays, one without an id only if
+    no other has one.  Only the keys of rows to remove are sent to the documents.
+    """
+    keys = ["_id", "_text_key"]
+    rows = (stage(linked_rows(docs, shingle_words, percent, id_col, text_col), "rows").where("component is not null")
+            .select("component", F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key").alias("of")))
+    kept = rows.groupBy("component").agg(F.min("of").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    grouped = (rows.join(kept, "component").groupBy("of").agg(F.first(F.col("of") == F.col("kept")).alias("stays"), F.count("*").alias("n"))
+               .select(F.col("of.id").alias("_id"), F.col("of.text_key").alias("_text_key"), "stays", "n"))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_key(text_col) == F.col("_text_key"))
+    gone = stage(grouped.where("not stays or n > 1"), "gone")
+    rest = docs.join(gone.select(keys), same, "left_anti")
+    repeated = gone.where("stays")
+    if repeated.isEmpty():
+        return rest
+    once = docs.join(repeated.select(keys), same).dropDuplicates(keys).select(docs.columns)
+    return rest.unionByName(once)
+
+
 def _buckets(df: DataFrame, rows: int) -> int:
     return df.count() * SLOTS // (3 * rows) + 1

@@ -65,6 +65,17 @@ def test_odd_rows(spark, frame):
     assert J.similar_documents(df.where("false")).count() == 0
 
 
+def test_repeated_ids(spark, frame, prose):
+    """Rows with one id, or none, count as the documents they are; one row of each group stays."""
+    a, b, c = prose(1, 100), prose(2, 100), prose(3, 100)
+    rows = [(5, a)] * 3 + [(6, a + " end"), (5, b), (None, b), (None, c), (None, c), (None, c + " end"), (8, None), (8, None)]
+    links = {(r.doc_id, r.n_links) for r in J.similar_documents(frame(rows)).collect()}
+    assert links == {(5, 1), (6, 1), (5, 0), (None, 0), (None, 1), (8, 0)}
+    kept = J.one_of_each_group(frame(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept if r.text and r.doc_id)) == sorted([(5, a), (5, b)])
+    assert len([r for r in kept if r.doc_id is None]) == 1 and len([r for r in kept if r.doc_id == 8]) == 2
+
+
 def test_search_finds_all_links():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 60, rng.integers(1, 50))) for _ in range(200)]
