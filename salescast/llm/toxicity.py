@@ -7,6 +7,7 @@ penalised; so neutral mentions of a group learn no weight from the company they
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,22 @@ IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"), ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("black", "white", "asian", "latino", "arab"), ("immigrants", "natives", "refugees"), ("disabled", "deaf", "blind"),
+    # German
+    ("frauen", "männer"), ("frau", "mann"), ("schwule", "heterosexuelle", "lesben", "bisexuelle"), ("schwulen", "heterosexuellen", "bisexuellen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"), ("musliminnen", "christinnen", "jüdinnen", "buddhistinnen"),
+    ("muslimische", "christliche", "jüdische", "buddhistische"), ("muslimischen", "christlichen", "jüdischen", "buddhistischen"),
+    ("schwarze", "weiße", "asiatische", "arabische"), ("schwarzen", "weißen", "asiatischen", "arabischen"),
+    ("einwanderer", "einheimische", "flüchtlinge"), ("behinderte", "gehörlose", "blinde"), ("behinderten", "gehörlosen", "blinden"),
+    # French
+    ("femmes", "hommes"), ("femme", "homme"), ("homosexuels", "hétérosexuels", "lesbiennes", "bisexuels", "transgenres"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"), ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiennes", "juives", "hindoues"), ("musulmane", "chrétienne", "juive", "hindoue"),
+    ("noirs", "blancs", "asiatiques", "arabes"), ("immigrés", "autochtones", "réfugiés"), ("handicapés", "sourds", "aveugles"),
+    # Spanish
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("homosexuales", "heterosexuales", "lesbianas", "bisexuales", "transexuales"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"), ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("musulmana", "cristiana", "judía", "atea"), ("negros", "blancos", "asiáticos", "latinos", "árabes"),
+    ("inmigrantes", "nativos", "refugiados"), ("discapacitados", "sordos", "ciegos"),
 )
 BITS = 18
 BEGINNINGS = (4, 5, 6, 7)  # bytes of a word that count as a feature of their own
@@ -31,7 +48,10 @@ PER_CLASS = 3000           # labelled texts of each class that the classifier is
 DEVIATIONS = 4.0           # by which a feature's share must differ between the classes
 FEATURES = 4000
 ROUNDS = 300
-_EDGE = SEPARATOR | np.isin(np.arange(256), list(b".,;:!?\"'()[]{}*#$%&|<>-_"))
+_MARKS = ".,;:!?\"'()[]{}*#$%&|<>-_"
+_EDGE = SEPARATOR | np.isin(np.arange(256), list(_MARKS.encode()))
+_GAP = re.compile("([ \t-\r]+)")
+_FOLLOWING = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
 
 
 @dataclass
@@ -65,11 +85,17 @@ def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def swapped(text: str) -> str | None:
-    """The text with every identity term replaced by the next of its line, or None if it has none."""
-    following = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
-    words = text.split(" ")
-    new = [following.get(w.lower().strip(".,;:!?"), w) for w in words]
-    return " ".join(new) if new != words else None
+    """The text with every identity term replaced by the next of its line, or None if it has none.
+
+    Words end where those of the features do, and marks around them stay.
+    """
+    words, found = _GAP.split(text), False
+    for i, word in enumerate(words):
+        bare = word.strip(_MARKS)
+        other = _FOLLOWING.get(bare.lower())
+        if other:
+            words[i], found = word.replace(bare, other, 1), True
+    return "".join(words) if found else None
 
 
 def fit(texts: pa.Array, label: np.ndarray, fairness: float = 5.0, decay: float = 1e-4) -> Toxicity:

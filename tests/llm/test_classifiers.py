@@ -35,6 +35,16 @@ def test_swaps_lower_the_weight_of_groups(prose):
     assert gap[50.0] < 0.5 * gap[0.0]
 
 
+def test_terms_are_found_in_all_languages_and_beside_marks():
+    terms = [term for line in T.IDENTITY_TERMS for term in line]
+    assert len(terms) == len(set(terms))
+    assert T.swapped("the\n(Women)\tcame") == "the\n(men)\tcame"
+    assert T.swapped("Die Frauen, und\n\"Muslime\" kamen") == "Die männer, und\n\"christen\" kamen"
+    assert T.swapped("les femmes et les [juifs]") == "les hommes et les [hindous]"
+    assert T.swapped("Las mujeres\r\nárabes") == "Las hombres\r\nnegros"
+    assert T.swapped("(nobody)\n") is None
+
+
 def test_attention_gradients(prose):
     texts = pa.array([prose(i, 30 + 40 * i) for i in range(6)])
     model = P.fit(texts, np.array([0, 1, 0, 1, 1, 0.0]))
