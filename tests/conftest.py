@@ -1,15 +1,7 @@
-import os
-
 import pytest
 
 from salescast.session import local_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from salescast.plans import feature_jobs, sales_jobs
 from salescast.plans.common import current_lines
 

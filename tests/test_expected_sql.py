@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from oracle import assert_matches
 from salescast.plans import ledger_jobs as L
 from salescast.plans import feature_jobs as FJ

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from oracle import normalised
 from salescast.plans import ledger_jobs, sales_jobs
 from salescast.plans.common import calendar, job_root

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from datasets import data_dir
 from salescast.plans import sales_jobs
 from salescast.sources import store, tables
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from salescast.plans import feature_jobs, question_jobs, sales_jobs
 from salescast.operators import questions
 
