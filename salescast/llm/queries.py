@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salescast.llm import passage_attention, toxicity
 from salescast.llm.chat_log import digest, final_messages, render
+from salescast.llm.conversation_trie import end_digests, prefix_trie
 from salescast.llm.decontamination import find_leaks, read_benchmark
 from salescast.llm.mixing import document_copies
 from salescast.llm.quality_rules import judge_quality
@@ -70,6 +71,13 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
     return digest(render(final_messages(events)))
 
 
+def opening_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Shared openings of conversations, with a checksum of the ids that end at each."""
+    nodes, ends = prefix_trie(turns, conversations)
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(end_digests(ends), "node", "left").select(*nodes.columns[1:], F.coalesce("digest", none).alias("ends_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; a third of the ids is held out from fitting."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
