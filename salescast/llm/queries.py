@@ -11,6 +11,7 @@ from salescast.llm import passage_attention, toxicity
 from salescast.llm.chat_log import digest, final_messages, render
 from salescast.llm.conversation_trie import end_digests, prefix_trie
 from salescast.llm.decontamination import find_leaks, read_benchmark
+from salescast.llm.importance_sampling import resample
 from salescast.llm.mixing import document_copies
 from salescast.llm.quality_rules import judge_quality
 from salescast.llm.repeated_passages import remove_repeats
@@ -95,3 +96,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark passages found in documents."""
     return find_leaks(_table(spark, data_dir, "documents"), read_benchmark(_table(spark, data_dir, "benchmark")))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's, with their ranks."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10)
