@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.llm import passage_attention, toxicity
+from salescast.llm import passage_attention, private_data as personal, toxicity
 from salescast.llm.chat_log import digest, final_messages, render
 from salescast.llm.conversation_trie import end_digests, prefix_trie
 from salescast.llm.decontamination import find_leaks, read_benchmark
@@ -101,3 +101,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn by how much their words resemble the benchmark's, with their ranks."""
     return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10)
+
+
+def private_spans(docs: DataFrame, judge: personal.Judge | None) -> DataFrame:
+    """Counts and a checksum of what the rules find in each document, and all spans as text."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("by_rule", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return personal.find_private_data(docs, judge).select(
+        "doc_id", *counts, F.sha2(written("by_rule").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document."""
+    docs = _table(spark, data_dir, "documents")
+    return private_spans(docs, personal.fit_on(docs))
