@@ -106,9 +106,9 @@ def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_spans(docs: DataFrame, judge: personal.Judge | None) -> DataFrame:
     """Counts and a checksum of what the rules find in each document, and all spans as text."""
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("by_rule", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    count = lambda kind: F.size(F.filter("by_rule", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return personal.find_private_data(docs, judge).select(
-        "doc_id", *counts, F.sha2(written("by_rule").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
+        "doc_id", *map(count, personal.KINDS), F.sha2(written("by_rule").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
