@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators import ledger
 from salescast.plans.common import calendar, current_lines, job_root, publish_and_read
-from salescast.sources import store, tables
+from salescast.session import join_path
+from salescast.sources import buckets, store, tables
 
 
 def current_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,31 +19,33 @@ def current_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_current_lines(lines, job_root(spark, "current_invoice_lines", data_dir))
 
 
-def upsert_current_lines(new_rows: DataFrame, root: str, name: str = "current_lines") -> DataFrame:
+def upsert_current_lines(new_rows: DataFrame, root: str, width: int = buckets.BUCKET_KEYS) -> DataFrame:
     """Upsert line versions into the committed current-lines table at ``root``.
 
-    A line is replaced only by a higher revision.  Only lines whose incoming
-    revision beats the stored one are merged; when there are none the stored
-    table stays as it is.  Otherwise the merged table is written as a new
-    version and committed afterwards, so a stop before the commit leaves the
-    previous version in force and a rerun neither loses nor duplicates lines.
+    A line is replaced only by a higher revision.  The table is kept in buckets of
+    ``width`` neighbouring line numbers; only buckets with a new or changed line are read,
+    merged and written anew.  They are committed together afterwards, so a stop before the
+    commit leaves the previous table in force and a rerun neither loses nor duplicates lines.
     """
     spark = new_rows.sparkSession
-    target = store.read_published(spark, root, name)
+    marker = join_path(root, "_LINES.json")
+    folders = json.loads(store.read_text(spark, marker) or "{}")
     incoming = ledger.current_lines(new_rows)
-    if target is None:
-        return spark.read.parquet(store.publish(incoming, root, name))
-    stored = target.select("line_id", F.col("revision").alias("_stored_revision"))
-    changed = (incoming.join(stored, "line_id", "left")
-               .filter(F.col("_stored_revision").isNull() | (F.col("revision") > F.col("_stored_revision")))
-               .drop("_stored_revision")).persist()
-    try:
-        if changed.isEmpty():
-            return target
-        merged = target.join(changed.select("line_id"), "line_id", "left_anti").unionByName(changed)
-        return spark.read.parquet(store.publish(merged, root, name))
-    finally:
+    schema = incoming.schema
+    if folders:
+        stored = buckets.read_buckets(spark, folders, schema, buckets.buckets_in(new_rows, "line_id", width))
+        changed = buckets.newer_rows(incoming, stored, "line_id", "revision").drop("stored").persist()
+        touched = buckets.buckets_in(changed, "line_id", width)
+        kept = buckets.read_buckets(spark, folders, schema, touched).join(changed.select("line_id"), "line_id", "left_anti")
+        merged = kept.unionByName(changed)
+    else:
+        touched, merged = None, incoming
+    if touched != []:
+        folders |= buckets.write_buckets(merged, join_path(root, "lines"), "line_id", width)
+        store.write_text(spark, marker, json.dumps(folders))
+    if touched is not None:
         changed.unpersist()
+    return buckets.read_buckets(spark, folders, schema)
 
 
 CURRENT_INVOICE_LINES_SQL = """

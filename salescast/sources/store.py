@@ -30,6 +30,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, hpath = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a commit marker or a spec) beside its place, then rename it into place.
 

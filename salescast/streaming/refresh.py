@@ -1,18 +1,17 @@
 """Company monthly sales kept current from batches of line versions.
 
-The state is two tables committed together: the current version of every
-line (narrowed to what the totals need) and the totals per (company, month).
+The state is the current version of every line, narrowed to what the totals need and
+kept in buckets of neighbouring line numbers, and the totals per (company, month).
 Applying a batch:
 
-1. keeps, per line, the batch's highest revision and only if it beats the
-   stored revision (so repeats and stale versions change nothing);
-2. collects the (company, month) keys those lines touched, old and new;
-3. recomputes just those keys from the new line state and replaces them.
+1. reads only the buckets that the batch's lines fall into, and keeps each line's highest
+   revision if it beats the stored one (so repeats and stale versions change nothing);
+2. adds what the new versions contribute to the totals and takes off what the old ones did;
+3. writes anew the buckets with a changed line, and the totals.
 
-Both tables are written as new versions and one commit marker naming them,
-the batch id and the high-water mark is written last.  A stop before the
-marker leaves the previous state in force; replaying a committed batch id is
-skipped.  Replaying an uncommitted one recomputes it from the same inputs.
+One commit marker naming the buckets, the totals, the batch id and the high-water mark is
+written last.  A stop before the marker leaves the previous state in force; replaying a
+committed batch id is skipped.  Replaying an uncommitted one recomputes it from the same inputs.
 """
 
 from __future__ import annotations
@@ -25,13 +24,11 @@ from pyspark.sql import functions as F
 from salescast.functions.values import decimal_sum, line_value
 from salescast.operators.ledger import CalendarLookup, attach_local_month
 from salescast.session import join_path
-from salescast.sources import store
+from salescast.sources import buckets, store
 
 STATE_SCHEMA = ("line_id bigint, revision int, company_code string, period string, "
                 "value decimal(27,4), counted boolean")
 TOTALS_SCHEMA = "company_code string, period string, sales decimal(38,4), n_lines bigint"
-# Touched-key sets up to this size are broadcast into the recompute join.
-BROADCAST_KEYS_LIMIT = 1_000_000
 
 
 def line_state(lines: DataFrame, lookup: CalendarLookup) -> DataFrame:
@@ -49,24 +46,22 @@ def line_state(lines: DataFrame, lookup: CalendarLookup) -> DataFrame:
 class MonthlySalesState:
     """Committed line state and monthly totals under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, lookup: CalendarLookup):
+    def __init__(self, spark: SparkSession, root: str, lookup: CalendarLookup, width: int = buckets.BUCKET_KEYS):
         self.spark = spark
         self.root = root
         self.lookup = lookup
+        self.width = width  # line numbers in a bucket; the same whenever a state is opened
 
     def marker(self) -> dict | None:
-        text = store.read_text(self.spark, join_path(self.root, "_STATE.json"))
+        text = store.read_text(self.spark, join_path(self.root, "_BUCKETS.json"))
         return json.loads(text) if text else None
 
     def lines(self) -> DataFrame:
-        m = self.marker()
-        if m is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(m["lines"])
+        return buckets.read_buckets(self.spark, (self.marker() or {}).get("lines", {}), STATE_SCHEMA)
 
     def totals(self) -> DataFrame:
         m = self.marker()
-        if m is None:
+        if m is None or m["totals"] is None:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
         return self.spark.read.parquet(m["totals"])
 
@@ -83,42 +78,31 @@ class MonthlySalesState:
         if batch_id is not None and self.applied(batch_id):
             return False
         previous = self.marker()
-        state = self.lines()
-        incoming = line_state(batch, self.lookup)
-        old = state.select("line_id", F.col("revision").alias("_old_rev"),
-                           F.col("company_code").alias("_old_company"), F.col("period").alias("_old_period"),
-                           F.col("counted").alias("_old_counted"))
-        changed = (incoming.join(old, "line_id", "left")
-                   .filter(F.col("_old_rev").isNull() | (F.col("revision") > F.col("_old_rev"))))
-        changed = changed.persist()
-        touched = (changed.filter("counted").select("company_code", "period")
-                   .unionByName(changed.filter("_old_counted")
-                                .select(F.col("_old_company").alias("company_code"),
-                                        F.col("_old_period").alias("period")))
-                   .distinct())
-        new_state = (state.join(changed.select("line_id"), "line_id", "left_anti")
-                     .unionByName(changed.select(*incoming.columns)))
-        version = (previous["version"] + 1) if previous else 1
-        lines_path = join_path(self.root, "lines", store.new_name(f"v{version:06d}"))
-        new_state.write.parquet(lines_path)
-        written_state = self.spark.read.parquet(lines_path)
-        touched_keys = touched.persist()
-        keys = F.broadcast(touched_keys) if touched_keys.count() <= BROADCAST_KEYS_LIMIT else touched_keys
-        recomputed = (written_state.filter("counted").join(keys, ["company_code", "period"], "left_semi")
-                      .groupBy("company_code", "period")
-                      .agg(decimal_sum(F.col("value")).alias("sales"), F.count(F.lit(1)).alias("n_lines")))
-        new_totals = (self.totals().join(keys, ["company_code", "period"], "left_anti")
-                      .unionByName(recomputed))
-        totals_path = join_path(self.root, "totals", store.new_name(f"v{version:06d}"))
-        new_totals.write.parquet(totals_path)
+        folders = dict(previous["lines"]) if previous else {}
+        totals = previous["totals"] if previous else None
+        stored = buckets.read_buckets(self.spark, folders, STATE_SCHEMA, buckets.buckets_in(batch, "line_id", self.width))
+        changed = buckets.newer_rows(line_state(batch, self.lookup), stored, "line_id", "revision").persist()
+        touched = buckets.buckets_in(changed, "line_id", self.width)
+        if touched:
+            kept = (buckets.read_buckets(self.spark, folders, STATE_SCHEMA, touched)
+                    .join(changed.select("line_id"), "line_id", "left_anti"))
+            folders |= buckets.write_buckets(kept.unionByName(changed.drop("stored")), join_path(self.root, "lines"), "line_id", self.width)
+            one = F.lit(1).cast("bigint")
+            added = changed.filter("counted").select("company_code", "period", F.col("value").alias("sales"), one.alias("n_lines"))
+            gone = changed.filter("stored.counted").select("stored.company_code", "stored.period", (-F.col("stored.value")).alias("sales"),
+                                                           (-one).alias("n_lines"))
+            new_totals = (self.totals().unionByName(added.unionByName(gone)).groupBy("company_code", "period")
+                          .agg(decimal_sum(F.col("sales")).alias("sales"), F.sum("n_lines").alias("n_lines")).filter("n_lines > 0"))
+            totals = join_path(self.root, "totals", store.new_name("totals"))
+            new_totals.write.parquet(totals)
         changed.unpersist()
-        touched_keys.unpersist()
+        version = (previous["version"] + 1) if previous else 1
         batches = list(previous.get("batches", [])) if previous else []
         if batch_id is not None:
             batches.append(batch_id)
-        marker = {"version": version, "lines": lines_path, "totals": totals_path, "batches": batches,
+        marker = {"version": version, "lines": folders, "totals": totals, "batches": batches,
                   "mark": mark if mark is not None else (previous or {}).get("mark")}
-        store.write_text(self.spark, join_path(self.root, "_STATE.json"), json.dumps(marker, default=str))
+        store.write_text(self.spark, join_path(self.root, "_BUCKETS.json"), json.dumps(marker, default=str))
         return True
 
 

@@ -53,6 +53,33 @@ def test_replayed_batch_is_not_counted_twice(spark):
     assert rows(state.totals()) == before == rows(sales_jobs.company_monthly_sales(spark, DATA))
 
 
+def test_small_batch_rewrites_only_its_buckets(spark):
+    """Corrections of two neighbouring lines, one of them deleted, leave all other buckets as they were."""
+    lines = tables.invoice_lines(spark, DATA)
+    state = MonthlySalesState(spark, scratch(spark), calendar(spark, DATA), width=500)
+    state.apply(lines)
+    before = state.marker()["lines"]
+    assert len(before) > 5
+    live = ledger_jobs.current_lines(spark, DATA).filter("deleted_flag = 'N' and company_code is not null and sales_date is not null")
+    first = live.agg(F.min("line_id")).first()[0]
+    fixed = (live.filter(F.col("line_id").between(first, first + 3)).withColumn("revision", F.lit(9))
+             .withColumn("deleted_flag", F.when(F.col("line_id") == first, "Y").otherwise("N")).withColumn("quantity", F.lit(7).cast("decimal(12,2)")))
+    state.apply(fixed)
+    after = state.marker()["lines"]
+    assert [b for b in after if after[b] != before.get(b)] == [str(first - first % 500)]
+    whole = MonthlySalesState(spark, scratch(spark), calendar(spark, DATA))
+    whole.apply(lines.unionByName(fixed))
+    assert rows(state.totals()) == rows(whole.totals()) != rows(sales_jobs.company_monthly_sales(spark, DATA))
+
+
+def test_current_lines_upsert_in_parts_equals_the_whole(spark):
+    lines, root = tables.invoice_lines(spark, DATA), scratch(spark)
+    for part in ("revision = 2", "line_id % 3 = 0", "true", "line_id % 2 = 1"):
+        merged = ledger_jobs.upsert_current_lines(lines.filter(part), root, width=1000)
+    assert merged.exceptAll(ledger_jobs.current_lines(spark, DATA)).isEmpty()
+    assert merged.count() == lines.select("line_id").distinct().count()
+
+
 def test_stream_over_split_files_with_restart(spark):
     src = scratch(spark)
     lines = tables.invoice_lines(spark, DATA)
