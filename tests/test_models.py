@@ -132,12 +132,13 @@ def _planted_seasonal(n=400):
     return 500 + sarima.undifference(np.zeros(13), w)
 
 
-def test_sarima_finds_planted_terms_whatever_the_unit():
+def test_sarima_finds_planted_terms_whatever_the_unit(spark):
     y = _planted_seasonal()
-    order, fit = sarima.search(y)
-    assert order[1] >= 1 and order[3] >= 1
-    assert fit["aic"] <= sarima.fit_arma(sarima.difference(y), 0, 1, 0, 1)["aic"]
-    assert sarima.search(y * 1000)[0] == order
+    rows = [(1, y.tolist()), (1000, (y * 1000).tolist())]
+    fit, scaled = sarima.fit_models(spark.createDataFrame(rows, "series_id long, y array<double>")).orderBy("series_id").collect()
+    assert fit.q >= 1 and fit.sq >= 1
+    assert fit.aic <= sarima.fit_arma(sarima.difference(y), 0, 1, 0, 1)["aic"]
+    assert (scaled.p, scaled.q, scaled.sp, scaled.sq) == (fit.p, fit.q, fit.sp, fit.sq)
     planted = sarima.fit_arma(sarima.difference(y), 0, 1, 0, 1)["ma"]
     assert planted[1] == pytest.approx(-0.8, abs=0.15)
     assert planted[12] == pytest.approx(-0.6, abs=0.15)
