@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.values import decimal_sum, line_value, safe_ratio
@@ -50,6 +50,10 @@ class CalendarLookup:
     days: DataFrame
     n_days: int
 
+    def with_month_number(self, number: Column) -> "CalendarLookup":
+        """The same days with a running ``month_number``."""
+        return CalendarLookup(self.days.withColumn("month_number", number), self.n_days)
+
 
 def validate_calendar(calendar: DataFrame) -> int:
     """Reject a calendar whose months overlap, leave gaps or last outside 29..32 days.

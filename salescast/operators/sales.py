@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.periods import add_months_label, fiscal_year, period_month, period_year
-from salescast.functions.values import decimal_sum, line_value
+from salescast.functions.values import decimal_sum, line_value, safe_ratio
 from salescast.operators.ledger import CalendarLookup, attach_local_month, broadcast_if_small, live
 
 
-def kept_company_lines(current: DataFrame, lookup: CalendarLookup, how: str = "inner") -> DataFrame:
+def kept_company_lines(current: DataFrame, lookup: CalendarLookup, how: str = "inner",
+                       columns: tuple[str, ...] = ("period",)) -> DataFrame:
     """Live current lines with a company and a sales date, tagged with their local month."""
     kept = live(current).filter(F.col("company_code").isNotNull() & F.col("sales_date").isNotNull())
-    return attach_local_month(kept, lookup, how=how)
+    return attach_local_month(kept, lookup, how=how, columns=columns)
 
 
 def company_monthly_sales(current: DataFrame, lookup: CalendarLookup) -> DataFrame:
@@ -140,3 +141,40 @@ def line_value_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFram
             .select("company_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
 
+
+MAX_AGE = 12  # months after a month's close for which its sales are followed
+
+
+def sales_vintages(versions: DataFrame, lookup: CalendarLookup) -> DataFrame:
+    """Company monthly sales as they were known when each month closed and up to a year later.
+
+    A line version is in force from the day it was entered until a higher revision was, so each
+    version adds to a range of ages and the ledger is grouped once, not once per age.
+    Closes on or after the day of the latest entry are left out: more may still come in that day.
+    """
+    number = (F.col("local_year") * 12 + F.col("local_month")).cast("int")
+    last_entry = versions.agg(F.max(F.to_date("entered_at"))).first()[0]
+    span = lookup.days.agg(F.min("day"), F.max(F.when(F.col("month_last_day") < F.lit(last_entry), number))).first()
+    columns = ["line_id", "revision", "company_code", "sales_date", "deleted_flag", "quantity", "net_gross_rate"]
+    distinct = (versions.select(*columns, F.to_date("entered_at").alias("entered")).dropDuplicates(["line_id", "revision"]))
+    higher = Window.partitionBy("line_id").orderBy(F.desc("revision"))
+    ranged = (distinct.withColumn("replaced", F.min("entered").over(higher.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("latest", F.row_number().over(higher) == 1))
+    numbered = lookup.with_month_number(number)
+    dated = kept_company_lines(ranged, numbered, columns=("period", "month_number"))
+    for name in ("entered", "replaced"):
+        dated = (attach_local_month(dated.withColumnRenamed("month_number", "_sold"), numbered, name, columns=("month_number",))
+                 .withColumnsRenamed({"month_number": f"{name}_month", "_sold": "month_number"}))
+    # Days outside the calendar are before all its closes or after them.
+    month_of = lambda name: F.coalesce(f"{name}_month", F.when(F.col(name) < F.lit(span[0]), 0).when(F.col(name).isNotNull(), 1_000_000))
+    known = dated.select("company_code", "period", "month_number", "latest", line_value().alias("value"),
+                         (month_of("entered") - F.col("month_number")).alias("first_age"),
+                         F.coalesce(month_of("replaced") - F.col("month_number"), F.lit(1_000_000)).alias("end_age"))
+    at_age = lambda age: (F.col("first_age") <= age) & (F.col("end_age") > age)
+    sums = [part for age in range(MAX_AGE + 1) for part in (decimal_sum(F.when(at_age(age), F.col("value"))).alias(f"sales_{age}"),
+                                                            F.count_if(at_age(age)).alias(f"lines_{age}"))]
+    months = known.groupBy("company_code", "period", "month_number").agg(decimal_sum(F.when(F.col("latest"), F.col("value"))).alias("latest_sales"), *sums)
+    ages = F.array(*[F.struct(F.lit(a).alias("age"), F.col(f"sales_{a}").alias("sales"), F.col(f"lines_{a}").alias("n_lines")) for a in range(MAX_AGE + 1)])
+    return (months.select("company_code", "period", "month_number", "latest_sales", F.inline(ages))
+            .where((F.col("n_lines") > 0) & (F.col("month_number") + F.col("age") <= F.lit(span[1])))
+            .select("company_code", "period", "age", "sales", "n_lines", "latest_sales", safe_ratio(F.col("sales"), F.col("latest_sales")).alias("share_known")))

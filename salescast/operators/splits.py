@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.operators.selection import kth_smallest
+
 
 def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -32,6 +34,18 @@ def hashed_split(df: DataFrame, id_cols: list[str], test_fraction: float = 0.2,
     return df.withColumn("split", F.when(bucket < int(test_fraction * 1_000_000), "test").otherwise("train"))
 
 
+def exact_split(df: DataFrame, id_cols: list[str], test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Shuffled, repeatable split of exact size: the rows with the lowest id hashes, a ``test_fraction`` rounded up, are test.
+
+    Rows are told apart by their ids, so equal ids would go to the same side.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols]))
+    rank = df.agg(F.lit("all").alias("_all"), F.ceil(F.count("*") * F.lit(test_fraction)).alias("k"))
+    cut = kth_smallest(hashed.withColumn("_all", F.lit("all")), rank, ["_all"], "_hash", F.shiftright("_hash", 48)).select(F.col("_hash").alias("_cut"))
+    split = F.when(F.col("_hash") <= F.col("_cut"), "test").otherwise("train")
+    return hashed.join(F.broadcast(cut), F.lit(True), "left").withColumn("split", split).drop("_hash", "_cut")  # the cut is one value
+
+
 def contiguous_folds(df: DataFrame, k: int = 5, keys="series_id", order: str = "period") -> DataFrame:
     """Contiguous unshuffled folds 0..k-1 per series, larger folds first.
 

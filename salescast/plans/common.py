@@ -42,11 +42,11 @@ def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar(spark: SparkSession, data_dir: str) -> ledger.CalendarLookup:
-    return _calendar_cached(spark, data_dir)
+    return _calendar_cached(spark, data_dir, store.input_fingerprint(spark, [tables.table_path(data_dir, "bs_months")]))
 
 
 @lru_cache(maxsize=16)
-def _calendar_cached(spark: SparkSession, data_dir: str) -> ledger.CalendarLookup:
+def _calendar_cached(spark: SparkSession, data_dir: str, version: str) -> ledger.CalendarLookup:
     # Validation runs two small actions over the calendar; the validated
-    # lookup is reused by every job of the session on the same data.
+    # lookup is reused by every job of the session on the same version of it.
     return ledger.calendar_lookup(tables.bs_months(spark, data_dir))

@@ -2,8 +2,8 @@
 
 Training is pooled across series on per-series scaled serving features.  A
 fitted bundle (model, scaler table, feature order) is saved under the job's
-folder; within one process, later jobs over the same input reuse the bundle
-instead of refitting the same model with the same seed.
+folder; within one process, later jobs over the same input and parameters reuse the
+bundle instead of refitting the same model with the same seed.
 """
 
 from __future__ import annotations
@@ -42,8 +42,10 @@ REUSE_SETTING = "salescast.reuseFittedModels"
 _SOURCE = store.source_fingerprint(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def _memo_key(spark: SparkSession, data_dir: str, name: str) -> tuple:
-    return (id(spark), data_key(data_dir), name)
+def _memo_key(spark: SparkSession, data_dir: str, name: str, params=None) -> tuple:
+    """Names a result of this session by the series it was made from, so that rewritten series get new models."""
+    series = store.input_fingerprint(spark, [tables.table_path(data_dir, "monthly_series")])
+    return (id(spark), data_key(data_dir), series, name, repr(params))
 
 
 def registered(spark: SparkSession, data_dir: str, name: str, inputs: list[str], params, build) -> dict:
@@ -74,7 +76,7 @@ def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str, name: str, params) -> tuple[trees.ModelBundle, str]:
-    key = _memo_key(spark, data_dir, name)
+    key = _memo_key(spark, data_dir, name, params)
     if key not in _BUNDLES:
         fitted = {}
 

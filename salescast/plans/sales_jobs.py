@@ -163,3 +163,34 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 def line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of live line values per company."""
     return sales.line_value_quantiles(current_lines(spark, data_dir))
+
+
+def monthly_sales_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each company month was when it closed and in each of the twelve months after."""
+    return sales.sales_vintages(tables.invoice_lines(spark, data_dir), calendar(spark, data_dir))
+
+
+# Works out the ledger anew for every close of a month, and picks the periods that are 0 to 12 months old then.
+MONTHLY_SALES_VINTAGES_SQL = """
+WITH months AS (SELECT period, start_date, start_date + n_days AS next_start, start_date + n_days - 1 AS last_day,
+                       row_number() OVER (ORDER BY start_date) AS m FROM bs_months),
+closes AS (SELECT last_day, m FROM months WHERE last_day < (SELECT CAST(max(entered_at) AS DATE) FROM invoice_lines)),
+known AS (
+  SELECT * FROM (
+    SELECT l.*, c.m AS close, row_number() OVER (PARTITION BY l.line_id, c.m ORDER BY l.revision DESC) AS rn
+    FROM invoice_lines l JOIN closes c ON CAST(l.entered_at AS DATE) <= c.last_day) WHERE rn = 1),
+latest AS (SELECT * FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY line_id ORDER BY revision DESC) AS rn FROM invoice_lines l) WHERE rn = 1),
+final AS (
+  SELECT company_code, period, CAST(sum(coalesce(quantity * net_gross_rate, 0)) AS DECIMAL(38,4)) AS latest_sales
+  FROM latest JOIN months ON sales_date >= start_date AND sales_date < next_start
+  WHERE deleted_flag = 'N' AND company_code IS NOT NULL GROUP BY ALL),
+aged AS (
+  SELECT k.company_code, p.period, CAST(k.close - p.m AS INTEGER) AS age,
+         CAST(sum(coalesce(k.quantity * k.net_gross_rate, 0)) AS DECIMAL(38,4)) AS sales, count(*) AS n_lines
+  FROM known k JOIN months p ON k.sales_date >= p.start_date AND k.sales_date < p.next_start AND k.close - p.m BETWEEN 0 AND 12
+  WHERE k.deleted_flag = 'N' AND k.company_code IS NOT NULL GROUP BY ALL)
+SELECT a.company_code, a.period, a.age, a.sales, a.n_lines, f.latest_sales,
+       CAST(a.sales AS DOUBLE) / nullif(CAST(f.latest_sales AS DOUBLE), 0) AS share_known
+FROM aged a LEFT JOIN final f USING (company_code, period)
+"""

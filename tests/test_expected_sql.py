@@ -31,6 +31,7 @@ CASES = [
     ("year_over_year_growth", S.year_over_year_growth, S.YEAR_OVER_YEAR_GROWTH_SQL),
     ("top_outlets_by_fiscal_year", S.top_outlets_by_fiscal_year, S.TOP_OUTLETS_BY_FISCAL_YEAR_SQL),
     ("monthly_active_customers", S.monthly_active_customers, S.MONTHLY_ACTIVE_CUSTOMERS_SQL),
+    ("monthly_sales_vintages", S.monthly_sales_vintages, S.MONTHLY_SALES_VINTAGES_SQL),
     ("clean_monthly_series", SJ.clean_monthly_series, SJ.CLEAN_MONTHLY_SERIES_SQL),
     ("series_extent", SJ.series_extent, SJ.SERIES_EXTENT_SQL),
     ("missing_months", SJ.missing_months, SJ.MISSING_MONTHS_SQL),
