@@ -133,10 +133,10 @@ def display_label(label, style: str = "history") -> Column:
                     month_name(period_month(label), style))
 
 
-def alias_map() -> Column:
-    """The alias table as a literal map column."""
+def alias_map(names: dict[str, int] | None = None) -> Column:
+    """Month names, those users type unless others are given, as a literal map column."""
     items = []
-    for alias, month in MONTH_ALIASES.items():
+    for alias, month in (MONTH_ALIASES if names is None else names).items():
         items += [F.lit(alias), F.lit(month)]
     return F.create_map(*items)
 

@@ -41,9 +41,9 @@ def exact_split(df: DataFrame, id_cols: list[str], test_fraction: float = 0.2, s
     """
     hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols]))
     rank = df.agg(F.lit("all").alias("_all"), F.ceil(F.count("*") * F.lit(test_fraction)).alias("k"))
-    cut = kth_smallest(hashed.withColumn("_all", F.lit("all")), rank, ["_all"], "_hash", F.shiftright("_hash", 48)).select(F.col("_hash").alias("_cut"))
-    split = F.when(F.col("_hash") <= F.col("_cut"), "test").otherwise("train")
-    return hashed.join(F.broadcast(cut), F.lit(True), "left").withColumn("split", split).drop("_hash", "_cut")  # the cut is one value
+    cut = kth_smallest(hashed.withColumn("_all", F.lit("all")), rank, ["_all"], "_hash", F.shiftright("_hash", 48)).first()
+    split = F.when(F.col("_hash") <= F.lit(cut["_hash"] if cut else None), "test").otherwise("train")
+    return hashed.withColumn("split", split).drop("_hash")
 
 
 def contiguous_folds(df: DataFrame, k: int = 5, keys="series_id", order: str = "period") -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salescast.functions.values import rescale_units
 from salescast.operators import published, questions, series
 from salescast.plans.common import calendar, job_root
 from salescast.plans.series_jobs import CLEAN_SERIES_CTE, clean
@@ -187,3 +189,17 @@ def forecast_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.parquet(path)
     store.write_json_records(written, join_path(root, store.new_name("json")))
     return written
+
+
+def sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' history followed by the forecast in force, in thousands and in fiscal order, as a report shows it."""
+    history = clean(spark, data_dir).select("series_id", "period", rescale_units("sales", 1000).alias("sales"))
+    ahead = latest(spark, data_dir).select("series_id", F.col("forecast_period").alias("period"),
+                                           rescale_units("forecast_sales", 1000).alias("forecast"), "model_name")
+    return series.sort_series(series.extend_series(history, ahead), fiscal=True)
+
+
+SALES_OUTLOOK_SQL = CLEAN_SERIES_CTE + "," + _LATEST_CTE.replace("latest AS", "in_force AS") + """
+SELECT series_id, period, sales / 1000 AS sales, NULL AS forecast, NULL AS model_name FROM clean
+UNION ALL SELECT series_id, forecast_period, NULL, forecast_sales / 1000, model_name FROM in_force
+"""

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salescast.functions.periods import period_key
+from salescast.functions.values import decimal_sum, line_value
 from salescast.operators import sales
 from salescast.plans.common import calendar, current_lines, job_root
 from salescast.session import join_path
@@ -194,3 +197,16 @@ SELECT a.company_code, a.period, a.age, a.sales, a.n_lines, f.latest_sales,
        CAST(a.sales AS DOUBLE) / nullif(CAST(f.latest_sales AS DOUBLE), 0) AS share_known
 FROM aged a LEFT JOIN final f USING (company_code, period)
 """
+
+
+def gregorian_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company sales by Gregorian month, for comparison with partners who don't use the local calendar."""
+    kept = sales.kept_company_lines(current_lines(spark, data_dir), calendar(spark, data_dir))
+    return (kept.groupBy("company_code", period_key("sales_date").alias("gregorian_month"))
+            .agg(decimal_sum(line_value()).alias("sales"), F.count("*").alias("n_lines")))
+
+
+GREGORIAN_MONTHLY_SALES_SQL = _CURRENT + """
+SELECT company_code, strftime(sales_date, '%Y-%m') AS gregorian_month, CAST(sum(value) AS DECIMAL(38,4)) AS sales, count(*) AS n_lines
+FROM kept GROUP BY ALL
+"""

@@ -32,6 +32,8 @@ CASES = [
     ("top_outlets_by_fiscal_year", S.top_outlets_by_fiscal_year, S.TOP_OUTLETS_BY_FISCAL_YEAR_SQL),
     ("monthly_active_customers", S.monthly_active_customers, S.MONTHLY_ACTIVE_CUSTOMERS_SQL),
     ("monthly_sales_vintages", S.monthly_sales_vintages, S.MONTHLY_SALES_VINTAGES_SQL),
+    ("gregorian_monthly_sales", S.gregorian_monthly_sales, S.GREGORIAN_MONTHLY_SALES_SQL),
+    ("sales_outlook", Q.sales_outlook, Q.SALES_OUTLOOK_SQL),
     ("clean_monthly_series", SJ.clean_monthly_series, SJ.CLEAN_MONTHLY_SERIES_SQL),
     ("series_extent", SJ.series_extent, SJ.SERIES_EXTENT_SQL),
     ("missing_months", SJ.missing_months, SJ.MISSING_MONTHS_SQL),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from datasets import data_dir
 from salescast.operators import histogram_trees, neural, recursive, sarima, shap, splits, trees
 from salescast.operators.features import FeatureSpec
 from salescast.operators.histogram_trees import Trainer, TreeEnsemble
@@ -256,3 +257,31 @@ def test_training_stops_early_and_keeps_the_best_weights():
     weights, history = neural._descend(totals, [np.zeros(1)], neural.Training(epochs=5, lr=0.1, patience=2))
     assert history == [3.0, 1.0, 2.0, 2.0]
     assert weights[0][0] == pytest.approx(-0.1)  # after one step, where the loss was 1
+
+
+@pytest.mark.parametrize("params", [trees.ForestParams(n_trees=7, max_depth=4), trees.BoostingParams(rounds=9, max_depth=3)])
+def test_reloaded_bundle_predicts_the_same(spark, tmp_path, params):
+    rng = np.random.default_rng(2)
+    spec = FeatureSpec(calendar=("month",), lags=(1,), rolling_means=())
+    rows = spark.createDataFrame([(s, f"{2070 + i // 12}-{i % 12 + 1:02d}", i % 12 + 1, float(v), float(v * s + i)) for s in (1, 2) for i, v in
+                                  enumerate(rng.normal(size=40))], "series_id long, period string, month int, lag_1 double, sales double")
+    bundle = trees.fit_bundle(rows, spec, params)
+    again = trees.ModelBundle.load(spark, bundle.save(str(tmp_path / "bundle")))
+    assert again.spec == spec
+    before, after = ([r.prediction for r in b.predict(rows).orderBy("series_id", "period").collect()] for b in (bundle, again))
+    assert before == after and len(set(before)) > 5
+
+
+def test_rewritten_series_get_a_new_model(spark, tmp_path, monkeypatch):
+    """Models kept for the session are named by the data they were fitted on."""
+    import shutil
+
+    from salescast.plans import model_jobs
+    monkeypatch.setattr(model_jobs, "FOREST", trees.ForestParams(n_trees=5, max_depth=3))
+    table = tmp_path / "monthly_series.parquet"
+    shutil.copyfile(data_dir("sf0.001") + "/monthly_series.parquet", table)
+    first = model_jobs.forest_backtest(spark, str(tmp_path)).agg(F.avg("prediction")).first()[0]
+    doubled = spark.read.parquet(str(table)).withColumn("sales", F.col("sales") * 2 + 5000).toPandas()
+    doubled.to_parquet(table, coerce_timestamps="us")
+    second = model_jobs.forest_backtest(spark, str(tmp_path)).agg(F.avg("prediction")).first()[0]
+    assert second > 1.5 * first

@@ -255,3 +255,25 @@ def test_relative_month_with_named_months(spark):
     rel = {r["question_id"]: r["target"] for r in
            questions.relative_answers(questions.extract_requests(q), forecast_fixture(spark), lookup).collect()}
     assert rel == {1: "2082-11", 2: "2081-01", 3: "2081-10", 4: "2081-12", 5: "2081-10"}
+
+
+def test_questions_in_another_vocabulary(spark):
+    """Month names come from a table, so another language needs no new code."""
+    names = questions.month_vocabulary(spark.createDataFrame([("Janvier", 1), ("août", 8), ("déc", 12), (None, 3)], "name string, month int"))
+    asked = [(1, "Ventes 2082 août ?"), (2, "average janvier et DÉC"), (3, "2082 baisakh"), (4, "2082-08")]
+    rows = spark.createDataFrame([(i, 1, dt.datetime(2025, 1, 1), t) for i, t in asked],
+                                 "question_id long, series_id long, asked_at timestamp_ntz, query_text string")
+    got = {r.question_id: (r.kind, r.months) for r in questions.extract_requests(rows, names).collect()}
+    assert got == {1: ("point", [8]), 2: ("average", [1, 12]), 3: ("invalid_month", None), 4: ("point", [8])}
+    with pytest.raises(ValueError):
+        questions.month_vocabulary(spark.createDataFrame([("mai", 5), ("MAI", 6)], "name string, month int"))
+
+
+def test_selected_lag_values_and_pooled_lags(spark):
+    """Lags count rows, not months, and the pooled set says how many series chose each lag."""
+    months = ["2081-01", "2081-02", "2081-04", "2081-05"]
+    series_rows = spark.createDataFrame([(1, m, float(i)) for i, m in enumerate(months)], "series_id long, period string, sales double")
+    got = {(r.period, r.lag): r.value for r in features.selected_lag_values(series_rows, [2, 1]).collect()}
+    assert got == {(m, k): float(i - k) if i >= k else None for i, m in enumerate(months) for k in (1, 2)}
+    chosen = spark.createDataFrame([(1, 1), (1, 12), (2, 12), (2, 12)], "series_id long, lag int")
+    assert sorted(map(tuple, diagnostics.merge_lag_sets(chosen).collect())) == [(1, 1), (12, 2)]
