@@ -20,6 +20,8 @@ from salescast.llm.hashing import CHUNK_BYTES, mix
 from salescast.session import ship_package
 
 GRAM = 12
+SHORT = 24       # characters under which one edit could leave no q-gram of that length
+SHORT_GRAM = 5   # of passages that short; still shorter ones say nothing and aren't looked for
 EDIT_SHARE = 0.05
 MAX_BENCHMARK_CHARS = 50_000_000  # sent to every task
 TABLE_BITS = 22
@@ -35,10 +37,16 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` characters from each position on."""
-    if len(codes) < GRAM:
+def _grams(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` characters from each position on."""
+    if len(codes) < size:
         return np.zeros(0, np.uint64)
+    n = len(codes) - size + 1
+    if size != GRAM:
+        total = np.zeros(n, np.uint64)
+        for j in range(size):
+            total = mix(total + codes[j:j + n] * _PLACE[0])
+        return total
     two = codes[:-1] * _PLACE[0] + codes[1:]
     four = mix(two[:-2] * _PLACE[1] + two[2:])
     return mix(four[:-8] * _PLACE[2] + four[4:-4] * _PLACE[3] + four[8:])
@@ -46,17 +54,19 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Benchmark:
-    """The passages to look for, with an index of their q-grams."""
+    """The passages to look for, with an index of their q-grams; short ones have an index of their own."""
 
     ids: list
     texts: list[str]
+    gram_size: int = GRAM
+    short: Benchmark | None = None
 
     def __post_init__(self):
         self.codes = [_codes(t) for t in self.texts]
         self.size = np.array([len(c) for c in self.codes], np.int64)
         self.edits = (self.size * EDIT_SHARE).astype(np.int64)
-        self.least = np.maximum(1, self.size - GRAM + 1 - GRAM * self.edits)
-        grams = [_grams(c) for c in self.codes]
+        self.least = np.maximum(1, self.size - self.gram_size + 1 - self.gram_size * self.edits)
+        grams = [_grams(c, self.gram_size) for c in self.codes]
         gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(gram, kind="stable")
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
@@ -67,7 +77,7 @@ class Benchmark:
 
     def candidates(self, codes: np.ndarray) -> np.ndarray:
         """(item, diagonal) of each band with enough shared q-grams; the diagonal is the band's lower end."""
-        grams = _grams(codes)
+        grams = _grams(codes, self.gram_size)
         at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
         if not len(at) or not len(self.gram):
             return np.zeros((0, 2), np.int64)
@@ -105,8 +115,8 @@ def least_edits(passage: np.ndarray, text: np.ndarray, diagonal: int, width: int
     return int(row.min())
 
 
-def _leaks(benchmark: Benchmark, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
-    """(text, item, edits) of each passage that a text has, the texts taken together a few megabytes at a time."""
+def _leaks(benchmark: Benchmark, texts: list[str | None]) -> Iterator[tuple[int, object, int]]:
+    """(text, item's id, edits) of each passage that a text has, the texts taken together a few megabytes at a time."""
     begin = 0
     while begin < len(texts):
         parts, end, total = [], begin, 0
@@ -130,18 +140,22 @@ def _leaks(benchmark: Benchmark, texts: list[str | None]) -> Iterator[tuple[int,
             cost = least_edits(benchmark.codes[item], own, diagonal - int(bounds[row]) - edits, 4 * edits + 2)
             if cost <= edits:
                 found[row, item] = min(cost, found.get((row, item), cost))
-        yield from ((begin + row, item, cost) for (row, item), cost in sorted(found.items()))
+        yield from ((begin + row, benchmark.ids[item], cost) for (row, item), cost in sorted(found.items()))
         begin = end
+    if benchmark.short:
+        yield from _leaks(benchmark.short, texts)
 
 
 def read_benchmark(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Benchmark:
-    """Fetch the passages after checking their size; those too short for one q-gram, and NULLs, can't be looked for."""
+    """Fetch the passages after checking their size; those under ``SHORT_GRAM`` characters, and NULLs, aren't looked for."""
     size = items.agg(F.sum(F.length(text_col))).first()[0] or 0
     if size > MAX_BENCHMARK_CHARS:
         raise ValueError(f"The benchmark has {size} characters; look for it in parts of at most {MAX_BENCHMARK_CHARS}")
     rows = [(r[0], folded(r[1])) for r in items.select(id_col, text_col).distinct().orderBy(id_col, text_col).collect()]
-    rows = [r for r in rows if len(r[1]) >= GRAM]
-    return Benchmark([r[0] for r in rows], [r[1] for r in rows])
+    short = [r for r in rows if SHORT_GRAM <= len(r[1]) < SHORT]
+    rows = [r for r in rows if len(r[1]) >= SHORT]
+    return Benchmark([r[0] for r in rows], [r[1] for r in rows],
+                     short=Benchmark([r[0] for r in short], [r[1] for r in short], SHORT_GRAM) if short else None)
 
 
 def find_leaks(docs: DataFrame, benchmark: Benchmark, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,7 +170,7 @@ def find_leaks(docs: DataFrame, benchmark: Benchmark, id_col: str = "doc_id", te
         for batch in batches:
             found = list(_leaks(benchmark, batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array([f[0] for f in found], pa.int64())), pa.array([benchmark.ids[f[1]] for f in found], pa.int64()),
+                [batch.column(0).take(pa.array([f[0] for f in found], pa.int64())), pa.array([f[1] for f in found], pa.int64()),
                  pa.array([f[2] for f in found], pa.int64())], names=["id", "item_id", "n_edits"])
 
     kind = docs.schema[id_col].dataType.simpleString()

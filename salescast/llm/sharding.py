@@ -1,9 +1,10 @@
 """Place documents on the leaves of a weighted tree of regions, racks and shards.
 
-At each level a document draws one number per child from a hash of its id and
-the child's name, scaled by the child's weight, and descends into the smallest.
-A changed weight moves documents only into or out of the subtree it belongs
-to; every other choice stays as it was.
+A document draws one number per shard from a hash of its id and the shard's place, scaled
+by the shard's weight.  The draw of a rack or region is the smallest below it, which is just
+how a node of their total weight would draw, and the document descends into the smallest at
+each level.  A changed weight, or a shard more or less, moves documents only into or out
+of that shard; every other choice stays as it was.
 """
 
 from __future__ import annotations
@@ -19,39 +20,25 @@ Tree = dict[str, dict[str, dict[int, float]]]  # region -> rack -> shard -> weig
 
 
 def cluster(shards: int) -> Tree:
-    """``shards`` equal shards: regions of two racks of four, and a region of its own for each one over.
-
-    So the next shard added to full regions takes documents only for itself.
-    """
-    full, over = divmod(shards, 8)
-    tree: Tree = {f"region{r}": {f"rack{k}": {8 * r + 4 * k + s: 1.0 for s in range(4)} for k in range(2)}
-                  for r in range(full)}
-    return tree | {f"region{full}.{s}": {"rack0": {8 * full + s: 1.0}} for s in range(over)}
-
-
-def _weight(node) -> float:
-    return sum(map(_weight, node.values())) if isinstance(node, dict) else node
+    """``shards`` equal shards, four to a rack and two racks to a region; each keeps its place when others are added."""
+    tree: Tree = {}
+    for s in range(shards):
+        tree.setdefault(f"region{s // 8}", {}).setdefault(f"rack{s // 4 % 2}", {})[s] = 1.0
+    return tree
 
 
-def _descend(key: Column, node: dict, path: str) -> Column:
-    """The shard below ``node``: the child with the smallest exponential draw, and so on down."""
-    below = {name: _descend(key, child, f"{path}/{name}") if isinstance(child, dict) else F.lit(name)
-             for name, child in node.items() if _weight(child) > 0}
-    if len(below) == 1:
-        return next(iter(below.values()))
-    unit = [(F.shiftrightunsigned(F.xxhash64(key, F.lit(f"{path}/{name}")), 11) + 1) / F.lit(2.0**53) for name in below]
-    draws = [F.struct((-F.log(u) / _weight(node[name])).alias("draw"), F.lit(i).alias("child"))
-             for i, (u, name) in enumerate(zip(unit, below))]
-    chosen = F.least(*draws)["child"]
-    out = F.when(chosen == 0, next(iter(below.values())))
-    for i, child in list(enumerate(below.values()))[1:]:
-        out = out.when(chosen == i, child)
-    return out
+def _smallest_draw(key: Column, node: dict | float, path: str, name: str | int) -> Column | None:
+    """The smallest exponential draw in a subtree, with the shard it belongs to; None without any weight."""
+    if not isinstance(node, dict):
+        unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(path)), 11) + 1) / F.lit(2.0**53)
+        return F.struct((-F.log(unit) / node).alias("draw"), F.lit(name).alias("shard")) if node > 0 else None
+    below = [d for child, part in node.items() if (d := _smallest_draw(key, part, f"{path}/{child}", child)) is not None]
+    return F.least(*below) if len(below) > 1 else next(iter(below), None)
 
 
 def shard_of(key: Column, tree: Tree) -> Column:
     """The shard of a key; it depends on the key and the tree alone."""
-    return _descend(key, tree, "").cast("int")
+    return _smallest_draw(key, tree, "", "")["shard"].cast("int")
 
 
 def document_key(id_col: str, text_col: str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
 from salescast.llm.hashing import mix, text_chunks
-from salescast.llm.staging import stage
+from salescast.llm.staging import stage, unused
 from salescast.session import ship_package
 
 SLOTS = 64
@@ -270,15 +270,15 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """The documents without those that link with a kept one, directly or through others.
 
     Of each group the row with the smallest id stays, one without an id only if
-    no other has one.  Only the keys of rows to remove are sent to the documents.
+    no other has one.  Only the keys of rows to remove are sent to the documents, which keep all their columns.
     """
-    keys = ["_id", "_text_key"]
+    keys = [unused(name, docs.columns) for name in ("_id", "_text_key")]
     rows = (stage(linked_rows(docs, shingle_words, percent, id_col, text_col), "rows").where("component is not null")
             .select("component", F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key").alias("of")))
     kept = rows.groupBy("component").agg(F.min("of").alias("kept"), F.count("*").alias("n")).where("n > 1")
     grouped = (rows.join(kept, "component").groupBy("of").agg(F.first(F.col("of") == F.col("kept")).alias("stays"), F.count("*").alias("n"))
-               .select(F.col("of.id").alias("_id"), F.col("of.text_key").alias("_text_key"), "stays", "n"))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_key(text_col) == F.col("_text_key"))
+               .select(F.col("of.id").alias(keys[0]), F.col("of.text_key").alias(keys[1]), "stays", "n"))
+    same = F.col(id_col).eqNullSafe(F.col(keys[0])) & (text_key(text_col) == F.col(keys[1]))
     gone = stage(grouped.where("not stays or n > 1"), "gone")
     rest = docs.join(gone.select(keys), same, "left_anti")
     repeated = gone.where("stays")

@@ -15,3 +15,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with underscores behind it if ``columns`` has it already, in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

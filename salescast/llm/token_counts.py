@@ -88,7 +88,7 @@ def _profile(shared):
                 bounds = pa.array(np.searchsorted(row[first], np.arange(n + 1)), pa.int32())
                 times = np.diff(np.append(first, len(row)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, n), pa.array(np.diff(offsets)), pa.array(total.astype(np.int64)),
+                    [batch.column(0).slice(at, n), batch.column(2).slice(at, n), pa.array(total.astype(np.int64)),
                      pa.ListArray.from_arrays(bounds, pa.array(hashes[first])),
                      pa.ListArray.from_arrays(bounds, pa.array(times, pa.int32()))],
                     names=["id", "n_bytes", "n_tokens", "hash", "times"])
@@ -111,7 +111,9 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     ship_package(spark)
 
-    words = docs.select(F.col(text_col).alias("text")).mapInArrow(_distinct, "word string, times long")
+    # To the tokenizer its own mark for a space is one, so it separates pre-tokens as well.
+    text = F.replace(F.col(text_col), F.lit(SPACE), F.lit(" "))
+    words = docs.select(text.alias("text")).mapInArrow(_distinct, "word string, times long")
     words = words.groupBy("word").agg(F.sum("times").alias("times"))
     counts = stage(words.mapInArrow(_tokenize(model), "hash long, pieces int, times long"), "pretokens")
     total = counts.agg(F.sum("times")).first()[0] or 0
@@ -120,7 +122,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     shared = spark.sparkContext.broadcast((table["hash"].to_numpy(np.int64), table["pieces"].to_numpy(np.int64)))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    profile = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+    profile = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes")).mapInArrow(
         _profile(shared), f"id {kind}, n_bytes long, n_tokens long, hash array<long>, times array<int>")
     profile = stage(profile.withColumn("row", F.monotonically_increasing_id()), "token_profiles")
     rare = profile.select("row", F.inline(F.arrays_zip("hash", "times"))).join(counts.where(~is_common).select("hash", "pieces"), "hash")

@@ -99,3 +99,11 @@ def test_chat_log(spark):
         learned = "".join(t for role, t in want[r.conv_id] if role == "assistant")
         assert (r.n_turns, r.turns_sha256) == (len(want[r.conv_id]), sha("".join(f"{a}\n{b}\n" for a, b in want[r.conv_id])))
         assert (r.loss_chars, r.loss_sha256) == (len(learned), sha(learned))
+
+
+def test_each_added_shard_takes_rows_only_for_itself(spark):
+    key = F.col("id").cast("string")
+    rows = spark.range(3000).select(*[sharding.shard_of(key, sharding.cluster(n)).alias(str(n)) for n in range(1, 41)]).toPandas().to_numpy()
+    for n in range(1, 40):
+        moved = rows[:, n] != rows[:, n - 1]
+        assert (rows[moved, n] == n).all() and 0.4 < moved.mean() * (n + 1) < 1.7

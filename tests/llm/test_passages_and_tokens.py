@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 import sentencepiece
@@ -11,7 +12,6 @@ WORD = re.compile("[^\x20\x09-\x0d]+")
 
 def test_repeats_match_brute_force(spark, frame, prose):
     """Short words from tiny vocabularies give runs, overlaps and repeats of every length."""
-    import random
     rng = random.Random(5)
     passages = [prose(i, n) for i, n in enumerate((12, 13, 14, 15, 20, 60))] + ["a " * 13, "a b " * 9, "x x y " * 7]
     rows = []
@@ -36,7 +36,9 @@ def test_repeats_match_brute_force(spark, frame, prose):
 def test_counts_equal_the_tokenizer(spark, frame, prose):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [None, "", " ", "  ", "a", " a", "a ", "a  ", "a   b\n\n c\td", "<s> </s> <unk>", "▁x▁ y", "日本語 \U0001f600 é", prose(1, 500),
-             "The theory  of\r\nwhat\x00 is", "x" * 5000]
+             "The theory  of\r\nwhat\x00 is", "x" * 5000, "a▁  b"]
+    rng = random.Random(8)
+    texts += ["".join(rng.choices(["▁", " ", "a", "the", "▁of", "\n", "é"], k=rng.randrange(12))) for _ in range(3000)]
     tokenizer = sentencepiece.SentencePieceProcessor(model_file=path)
     want = {i: (len((t or "").encode()), len(tokenizer.encode(t or ""))) for i, t in enumerate(texts)}
     for common in (1, 20, 1_000_000):  # all, some and no pre-tokens joined by a shuffle

@@ -22,6 +22,16 @@ def test_leaks(spark, frame, prose):
     assert find_leaks(frame(rows).where("false"), benchmark).count() == 0
 
 
+def test_short_passages(spark, frame):
+    """One changed character in twenty may lie anywhere in a short passage, and long ones don't need a match of their own."""
+    items = {1: "the quick red fox ran", 2: "seven kites", 3: "zebra", 4: "of"}
+    benchmark = read_benchmark(spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    rows = [(i, f"xx {items[1][:i]}#{items[1][i + 1:]} yy") for i in range(len(items[1]))]
+    rows += [(50, "Seven\n kites!"), (51, "seven kitos"), (52, "a zebra of"), (53, "the quack red fox run")]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(frame(rows), benchmark).collect()}
+    assert found == {(i, 1) for i in range(len(items[1]))} | {(50, 2), (52, 3)}
+
+
 def test_stages(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{data}/documents.parquet")
