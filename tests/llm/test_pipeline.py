@@ -40,3 +40,37 @@ def test_stages(spark):
     assert sharded.columns == [*columns, "shard"]
     rows = sharded.collect()
     assert rows and {r.doc_id for r in rows} <= seen and {r.shard for r in rows} <= set(range(24))
+
+
+def test_stages_against_plain_versions(spark, prose, tmp_path):
+    """Every stage removes what it should and nothing else, also among columns named like its own."""
+    hateful = "you worthless idiot scum get lost "  # made up, as are the labels
+    texts = {i: prose(i, 60 + i % 50) + (" " + hateful * 3 if i % 4 == 0 else "") for i in range(240)}
+    leak = prose(9001, 40)
+    texts |= {300 + i: texts[2 * i + 1] if i % 2 else texts[2 * i + 1] + " tail" for i in range(40)}
+    texts |= {400 + i: prose(5000 + i, 50) + " " + leak for i in range(10)} | {500: None, 501: ""}
+    extra = ["_id", "_text_key", "_mix_key", "_copy", "copies", "shard", "key", "component"]
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}", *[i + j for j in range(len(extra))]) for i, t in texts.items()],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{c} long" for c in extra))
+    data = str(tmp_path)
+    docs.write.parquet(f"{data}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(240)], "doc_id long, quality int, toxic int").write.parquet(f"{data}/labels.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{data}/benchmark.parquet")
+    given, kept = docs, set(texts)
+    copies = {300 + i for i in range(40)}
+    gone = {"toxicity": {i for i in kept if texts[i] and hateful in texts[i]}, "near_duplicates": copies,
+            "decontamination": set(range(400, 410))}
+    for name, step in corpus_pipeline.STAGES:
+        out = corpus_pipeline.stage(step(spark, given, data), name)
+        rows = out.collect()
+        assert all(tuple(r[c] for c in extra) == tuple(r.doc_id + j for j in range(len(extra))) for r in rows)
+        assert all(r.text == texts[r.doc_id] for r in rows)
+        if name in gone:
+            kept -= gone[name]
+            assert {r.doc_id for r in rows} == kept and len(rows) == len(kept), name
+        elif name == "mixing":
+            assert {r.doc_id for r in rows} <= kept and len(rows) > len(kept)
+            mixed = sorted(r.doc_id for r in rows)
+        else:
+            assert sorted(r.doc_id for r in rows) == mixed and out.columns == [*docs.columns, "shard_"] and {r.shard_ for r in rows} == set(range(24))
+        given = out
