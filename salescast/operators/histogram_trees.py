@@ -1,4 +1,4 @@
-"""Boosted trees and forests grown from histograms, one Spark job per fit.
+"""Boosted trees, and forests scored for tuning, grown from histograms in one Spark job per fit.
 
 Each task holds its share of the rows as small bin codes and counts rows and targets per node,
 feature and bin; a barrier exchange adds the tasks' histograms, so every task then makes the same
@@ -161,15 +161,6 @@ def boosted_trees(rows: BinnedRows, combine: Combine, params) -> Iterator[pd.Dat
         yield _node_table(number, tree, rows.edges)
 
 
-def forest_trees(rows: BinnedRows, combine: Combine, params, numbers: range) -> Iterator[pd.DataFrame]:
-    """The forest's trees of these numbers, each on its own bootstrap sample."""
-    features = np.arange(len(rows.edges))
-    for number in numbers:
-        tree, _ = grow(rows, rows.bootstrap(params.seed, number), rows.label, features, params.max_depth,
-                       params.min_leaf, params.min_split, combine)
-        yield _node_table(number, tree, rows.edges)
-
-
 def cut_values(tree: TreeArrays, codes: np.ndarray, depths: list[int], min_splits: list[int]) -> np.ndarray:
     """Each row's value in the tree cut at each depth and minimum of rows to split.
 
@@ -260,11 +251,6 @@ class Trainer:
     def boosting(self, params) -> "TreeEnsemble":
         return TreeEnsemble(self.run(boosted_trees, NODE_SCHEMA, params), "boosting")
 
-    def forest(self, params) -> "TreeEnsemble":
-        share = -(-params.n_trees // self.at_once)
-        numbers = [range(a, min(a + share, params.n_trees)) for a in range(0, params.n_trees, share)]
-        return TreeEnsemble(self.run_all([(forest_trees, NODE_SCHEMA, params, n) for n in numbers]), "forest")
-
 
 class TreeEnsemble:
     """Fitted trees as a node table: the sum of boosted trees or the mean of a forest."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salescast.operators import scaling
 from salescast.operators.features import FeatureSpec
+from salescast.operators.forests import fit_forest
 from salescast.operators.histogram_trees import Trainer, TreeEnsemble
 from salescast.session import join_path
 from salescast.sources import store
@@ -100,9 +101,11 @@ def fit_bundle(train: DataFrame, spec: FeatureSpec, params, scaler: scaling.Seri
                ) -> ModelBundle:
     """Fit a pooled forest (``ForestParams``) or boosted ensemble (``BoostingParams``)."""
     scaler = scaler or fit_scaler(train, spec)
-    with Trainer(scaled_rows(train, spec, scaler), [*spec.keys, "period"], params.max_bins) as trainer:
-        fit = trainer.forest if isinstance(params, ForestParams) else trainer.boosting
-        return ModelBundle(fit(params), scaler, spec)
+    rows, keys = scaled_rows(train, spec, scaler), [*spec.keys, "period"]
+    if isinstance(params, ForestParams):
+        return ModelBundle(fit_forest(rows, keys, params), scaler, spec)
+    with Trainer(rows, keys, params.max_bins) as trainer:
+        return ModelBundle(trainer.boosting(params), scaler, spec)
 
 
 def boosting_curve(bundle: ModelBundle, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from datasets import data_dir
 from salescast.operators import histogram_trees, neural, recursive, sarima, shap, splits, trees
 from salescast.operators.features import FeatureSpec
+from salescast.operators.forests import fit_forest
 from salescast.operators.histogram_trees import Trainer, TreeEnsemble
 from salescast.plans.model_jobs import grid_search
 
@@ -53,8 +54,7 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark):
     x = rng.normal(size=(300, 4))
     y = 2 * x[:, 0] - x[:, 1] * (x[:, 2] > 0) + 0.1 * rng.normal(size=300)
     data = _training_rows(spark, x, y)
-    with Trainer(data, ["id"], 32) as trainer:
-        model = trainer.forest(trees.ForestParams(n_trees=3, max_depth=4))
+    model = fit_forest(data, ["id"], trees.ForestParams(n_trees=3, max_depth=4, max_bins=32))
     sample = x[:20]
     for t in model.trees:
         phi = np.zeros_like(sample)
@@ -161,16 +161,25 @@ def _wavy(n):
     return x, np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + 0.1 * rng.normal(size=n)
 
 
+def _tuning_forest(trainer, params):
+    """The trees whose cuts score the tuning grid."""
+    def grown(rows, combine):
+        for number in range(params.n_trees):
+            tree, _ = histogram_trees.grow(rows, rows.bootstrap(params.seed, number), rows.label, np.arange(len(rows.edges)),
+                                           params.max_depth, params.min_leaf, params.min_split, combine)
+            yield histogram_trees._node_table(number, tree, rows.edges)
+    return TreeEnsemble(trainer.run(grown, histogram_trees.NODE_SCHEMA), "forest")
+
+
 def test_cut_deep_forest_equals_forest_grown_with_the_limits(spark):
     x, y = _wavy(400)
     with Trainer(_training_rows(spark, x, y), ["id"], 32) as trainer:
-        deep = trainer.run(histogram_trees.forest_trees, histogram_trees.NODE_SCHEMA,
-                           trees.ForestParams(n_trees=8, max_depth=6, min_leaf=3), range(8))
+        deep = _tuning_forest(trainer, trees.ForestParams(n_trees=8, max_depth=6, min_leaf=3))
         for depth, split in [(2, 2), (4, 12), (6, 25)]:
             params = trees.ForestParams(n_trees=4, max_depth=depth, min_leaf=3, min_split=split)
-            grown = np.mean([t.predict(x) for t in trainer.forest(params).trees], axis=0)
+            grown = np.mean([t.predict(x) for t in _tuning_forest(trainer, params).trees], axis=0)
             cut = [histogram_trees.cut_values(t, x, [depth], [split])[0, 0]
-                   for t in TreeEnsemble(deep, "forest").trees[:4]]
+                   for t in deep.trees[:4]]
             np.testing.assert_allclose(grown, np.mean(cut, axis=0), atol=1e-12)
 
 
@@ -183,10 +192,35 @@ def test_fit_does_not_depend_on_the_number_of_tasks(spark, kind):
         fits = []
         for tasks in (1, 3):
             trainer.tasks, trainer.at_once = tasks, 1
-            fits.append(getattr(trainer, kind)(params).nodes)
+            fits.append((_tuning_forest(trainer, params) if kind == "forest" else trainer.boosting(params)).nodes)
     assert fits[0].equals(fits[1])
 
 
+def test_forest_does_not_depend_on_partitions_and_learns(spark):
+    x, y = _wavy(500)
+    data, params = _training_rows(spark, x, y), trees.ForestParams(n_trees=20, max_depth=6)
+    fits = [fit_forest(data.repartition(n), ["id"], params) for n in (1, 7)]
+    np.testing.assert_allclose(fits[0].nodes, fits[1].nodes)
+    error = y - np.mean([t.predict(x) for t in fits[0].trees], axis=0)
+    assert np.mean(error ** 2) < 0.25 * np.var(y)
+    nothing = fit_forest(data.where("false"), ["id"], params).transform(data)
+    assert nothing.where("prediction != 0").count() == 0
+
+
+def test_small_nodes_are_not_split(spark):
+    x, y = _wavy(300)
+    data = _training_rows(spark, x, y)
+    whole, cut = (fit_forest(data, ["id"], trees.ForestParams(n_trees=4, max_depth=5, min_split=m)) for m in (2, 40))
+    for full, tree in zip(whole.trees, cut.trees):
+        assert (tree.cover[tree.left >= 0] >= 40).all() and len(tree.left) < len(full.left)
+        node = np.zeros(len(x), int)
+        for _ in range(5):  # walk the whole tree, but stop at small nodes
+            goes_on = (full.left[node] >= 0) & (full.cover[node] >= 40)
+            left = x[np.arange(len(x)), np.maximum(full.feature[node], 0)] <= full.threshold[node]
+            node = np.where(goes_on, np.where(left, full.left[node], full.right[node]), node)
+        np.testing.assert_allclose(tree.predict(x), full.value[node])
+
+
 def test_boosting_shrinks_every_tree_and_draws_features_per_tree(spark):
     x, y = _wavy(600)
     y = y - y.mean()
@@ -226,7 +260,7 @@ def test_grid_scores_equal_separate_fits(spark):
         with Trainer(data, ["series_id", "period"], 64) as whole, \
                 Trainer(data.where(F.col("fold") != number), ["series_id", "period"], 64) as part:
             part.edges = whole.edges
-            model = part.forest(trees.ForestParams(n_trees=5, max_depth=4, min_leaf=3, min_split=6))
+            model = _tuning_forest(part, trees.ForestParams(n_trees=5, max_depth=4, min_leaf=3, min_split=6))
         scored = model.transform(data.where(F.col("fold") == number))
         errors.append(scored.select(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0])
     one = got.query("n_trees == 5 and max_depth == 4 and min_split == 6")["mean_mse"].item()
