@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -92,6 +93,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 _SHIPPED: set = set()
+_SHIPPING = threading.Lock()  # jobs may start from several threads
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -101,9 +103,13 @@ def ship_package(spark: SparkSession) -> None:
     functions by module name, so executors need the package.  When it is not
     installed there, a zip of it is added to the session's Python files.
     """
+    with _SHIPPING:
+        if id(spark.sparkContext) not in _SHIPPED:
+            _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
     import io
     import zipfile
 

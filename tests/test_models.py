@@ -274,7 +274,7 @@ def test_networks_learn_the_same_from_any_partitions(spark, kind):
     rows = spark.createDataFrame([(i, *map(float, v), float(v[0] - 0.5 * v[2])) for i, v in enumerate(x)],
                                  "id long, a double, b double, c double, y double")
     params = neural.mlp_init(3, (8, 5), 1) if kind == "mlp" else neural.lstm_init((4, 3), 1)
-    settings = neural.Training(epochs=5, batches=2, lr=0.02, held_out=0.1)
+    settings = neural.Training(epochs=5, batches=2, lr=0.02, dropout=0.2, held_out=0.1)
     fits = [neural.train(rows.repartition(n), ["a", "b", "c"], "y", ["id"], kind, params, settings, per_task)
             for n, per_task in ((1, 1000), (4, 1000), (3, 10))]
     for weights, history in fits:
@@ -285,6 +285,14 @@ def test_networks_learn_the_same_from_any_partitions(spark, kind):
     assert neural.train(rows.where("false"), ["a", "b", "c"], "y", ["id"], kind, params, settings)[1] == []
 
 
+def test_dropout_draws_belong_to_the_row():
+    key = np.arange(2000, dtype=np.uint64)
+    draws = neural.RowDraws(key, 42, 3).random((2000, 3, 5))
+    np.testing.assert_array_equal(draws[700:900], neural.RowDraws(key[700:900], 42, 3).random((200, 3, 5)))
+    assert abs((draws < 0.3).mean() - 0.3) < 0.01 and abs(np.corrcoef(draws.reshape(2000, 15).T) - np.eye(15)).max() < 0.1
+    assert not np.isin(draws, neural.RowDraws(key, 42, 4).random((2000, 3, 5))).any()
+
+
 def test_training_stops_early_and_keeps_the_best_weights():
     losses = iter([3.0, 1.0, 2.0, 2.0, 0.5])
     totals = lambda params, epoch, batch: np.array([1.0, next(losses), 1.0])
