@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from datasets import data_dir
-from salescast.operators import histogram_trees, neural, recursive, sarima, shap, splits, trees
+from salescast.operators import forests, histogram_trees, neural, recursive, sarima, shap, splits, trees
 from salescast.operators.features import FeatureSpec
 from salescast.operators.forests import fit_forest
 from salescast.operators.histogram_trees import Trainer, TreeEnsemble
@@ -207,6 +207,14 @@ def test_forest_does_not_depend_on_partitions_and_learns(spark):
     assert nothing.where("prediction != 0").count() == 0
 
 
+def test_forest_sends_histograms_from_few_partitions(spark, monkeypatch):
+    seen, fit = [], forests.RandomForestRegressor.fit
+    monkeypatch.setattr(forests.RandomForestRegressor, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    x = np.random.default_rng(2).normal(size=(45_000, 1))
+    fit_forest(_training_rows(spark, x, x[:, 0]), ["id"], trees.ForestParams(n_trees=1, max_depth=1))
+    assert seen == [1]
+
+
 def test_small_nodes_are_not_split(spark):
     x, y = _wavy(300)
     data = _training_rows(spark, x, y)
