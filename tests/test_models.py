@@ -248,6 +248,19 @@ def test_boosting_shrinks_every_tree_and_draws_features_per_tree(spark):
     assert curve["mse"].iloc[-1] == pytest.approx(np.mean(left ** 2))
 
 
+def test_only_the_smaller_child_of_a_split_is_counted(monkeypatch):
+    counted, count = [], histogram_trees.histograms
+    monkeypatch.setattr(histogram_trees, "histograms",
+                        lambda *args: counted.append(int((args[4] >= 0).sum())) or count(*args))
+    codes = np.random.default_rng(1).integers(0, 16, (1000, 2)).astype(np.uint8)
+    label = np.rint((codes[:, 0] + 0.1 * codes[:, 1]) * histogram_trees.UNIT)
+    rows = histogram_trees.BinnedRows(codes, label, np.arange(1000, dtype=np.uint64), np.zeros(1000), [np.arange(15.0)] * 2)
+    tree, leaf = histogram_trees.grow(rows, np.ones(1000), label, np.arange(2), 4, 1, 2, lambda part: part)
+    assert counted[0] == 1000 and max(counted[1:]) <= 500
+    for node in np.unique(leaf):
+        assert tree.cover[node] == (leaf == node).sum() and tree.value[node] == pytest.approx(label[leaf == node].mean())
+
+
 def test_grid_scores_equal_separate_fits(spark):
     x, y = _wavy(90)
     months = [f"{2070 + i // 12}-{i % 12 + 1:02d}" for i in range(90)]
