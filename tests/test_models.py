@@ -196,6 +196,17 @@ def test_fit_does_not_depend_on_the_number_of_tasks(spark, kind):
     assert fits[0].equals(fits[1])
 
 
+def test_boosting_of_many_rows_needs_no_barrier_exchange(spark, monkeypatch):
+    x, y = _wavy(300)
+    params = trees.BoostingParams(rounds=7, max_depth=3)
+    monkeypatch.setattr(histogram_trees, "ROUNDS_PER_CHECKPOINT", 3)
+    with Trainer(_training_rows(spark, x, y), ["id"], 32) as trainer:
+        alone = trainer.boosting(params)
+        trainer.tasks = 3
+        monkeypatch.setattr(trainer, "run", None)  # tasks wait a second for each exchange there
+        assert trainer.boosting(params).nodes.equals(alone.nodes)
+
+
 def test_forest_does_not_depend_on_partitions_and_learns(spark):
     x, y = _wavy(500)
     data, params = _training_rows(spark, x, y), trees.ForestParams(n_trees=20, max_depth=6)
