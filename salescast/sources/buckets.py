@@ -7,7 +7,7 @@ agree with it; folders that no committed mapping names are never read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.session import join_path
@@ -30,9 +30,24 @@ def buckets_in(rows: DataFrame, key: str, width: int = BUCKET_KEYS) -> list[str]
 
 def write_buckets(rows: DataFrame, root: str, key: str, width: int = BUCKET_KEYS) -> Folders:
     """Write ``rows``, the whole new content of their buckets, under ``root``; nothing is in force yet."""
+    return _write(rows.withColumn("bucket", bucket_of(key, width)).repartition("bucket"), root)
+
+
+def merge_buckets(stored: DataFrame, incoming: DataFrame, root: str, key: str, version: str, width: int = BUCKET_KEYS) -> Folders:
+    """Write each key's row of the highest version, the stored one if none is higher, as ``write_buckets`` does.
+
+    ``stored`` is all that the buckets of ``incoming`` hold.  Rows are shuffled once, to the task that writes their bucket.
+    """
+    both = stored.withColumn("new", F.lit(False)).unionByName(incoming.withColumn("new", F.lit(True)))
+    best = Window.partitionBy("bucket", key).orderBy(F.col(version).desc(), "new")
+    placed = both.withColumn("bucket", bucket_of(key, width)).repartition("bucket")
+    return _write(placed.withColumn("place", F.row_number().over(best)).filter("place = 1").drop("place", "new"), root)
+
+
+def _write(placed: DataFrame, root: str) -> Folders:
     path = join_path(root, store.new_name("rows"))
-    (rows.withColumn("bucket", bucket_of(key, width)).repartition("bucket").write.partitionBy("bucket").parquet(path))
-    names = [n for n in store.folder_names(rows.sparkSession, path) if n.startswith("bucket=")]
+    placed.write.partitionBy("bucket").parquet(path)
+    names = [n for n in store.folder_names(placed.sparkSession, path) if n.startswith("bucket=")]
     return {name.removeprefix("bucket="): join_path(path, name) for name in names}
 
 

@@ -4,10 +4,9 @@ The state is the current version of every line, narrowed to what the totals need
 kept in buckets of neighbouring line numbers, and the totals per (company, month).
 Applying a batch:
 
-1. reads only the buckets that the batch's lines fall into, and keeps each line's highest
-   revision if it beats the stored one (so repeats and stale versions change nothing);
-2. adds what the new versions contribute to the totals and takes off what the old ones did;
-3. writes anew the buckets with a changed line, and the totals.
+1. reads only the buckets that the batch's lines fall into, and writes them anew with each line's
+   highest revision (so repeats and stale versions change no line);
+2. adds what these buckets now contribute to the totals and takes off what they did before.
 
 One commit marker naming the buckets, the totals, the batch id and the high-water mark is
 written last.  A stop before the marker leaves the previous state in force; replaying a
@@ -43,6 +42,12 @@ def line_state(lines: DataFrame, lookup: CalendarLookup) -> DataFrame:
                       F.coalesce(counted, F.lit(False)).alias("counted"))
 
 
+def contribution(state: DataFrame, sign: int) -> DataFrame:
+    """What each counted line adds to the totals (``sign`` 1) or takes off them (-1)."""
+    return state.filter("counted").select("company_code", "period", (F.col("value") * sign).cast("decimal(38,4)").alias("sales"),
+                                          F.lit(sign).cast("bigint").alias("n_lines"))
+
+
 class MonthlySalesState:
     """Committed line state and monthly totals under ``root``."""
 
@@ -80,22 +85,17 @@ class MonthlySalesState:
         previous = self.marker()
         folders = dict(previous["lines"]) if previous else {}
         totals = previous["totals"] if previous else None
-        stored = buckets.read_buckets(self.spark, folders, STATE_SCHEMA, buckets.buckets_in(batch, "line_id", self.width))
-        changed = buckets.newer_rows(line_state(batch, self.lookup), stored, "line_id", "revision").persist()
-        touched = buckets.buckets_in(changed, "line_id", self.width)
+        touched = buckets.buckets_in(batch, "line_id", self.width)
         if touched:
-            kept = (buckets.read_buckets(self.spark, folders, STATE_SCHEMA, touched)
-                    .join(changed.select("line_id"), "line_id", "left_anti"))
-            folders |= buckets.write_buckets(kept.unionByName(changed.drop("stored")), join_path(self.root, "lines"), "line_id", self.width)
-            one = F.lit(1).cast("bigint")
-            added = changed.filter("counted").select("company_code", "period", F.col("value").alias("sales"), one.alias("n_lines"))
-            gone = changed.filter("stored.counted").select("stored.company_code", "stored.period", (-F.col("stored.value")).alias("sales"),
-                                                           (-one).alias("n_lines"))
-            new_totals = (self.totals().unionByName(added.unionByName(gone)).groupBy("company_code", "period")
+            stored = buckets.read_buckets(self.spark, folders, STATE_SCHEMA, touched)
+            merged = buckets.merge_buckets(stored, line_state(batch, self.lookup), join_path(self.root, "lines"), "line_id", "revision",
+                                           self.width)
+            folders |= merged
+            new_totals = (self.totals().unionByName(contribution(buckets.read_buckets(self.spark, merged, STATE_SCHEMA), 1))
+                          .unionByName(contribution(stored, -1)).groupBy("company_code", "period")
                           .agg(decimal_sum(F.col("sales")).alias("sales"), F.sum("n_lines").alias("n_lines")).filter("n_lines > 0"))
             totals = join_path(self.root, "totals", store.new_name("totals"))
             new_totals.write.parquet(totals)
-        changed.unpersist()
         version = (previous["version"] + 1) if previous else 1
         batches = list(previous.get("batches", [])) if previous else []
         if batch_id is not None:

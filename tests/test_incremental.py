@@ -12,7 +12,7 @@ from datasets import data_dir
 from oracle import normalised
 from salescast.plans import ledger_jobs, sales_jobs
 from salescast.plans.common import calendar, job_root
-from salescast.sources import tables
+from salescast.sources import buckets, tables
 from salescast.streaming import jobs
 from salescast.streaming.refresh import MonthlySalesState, incremental_refresh
 
@@ -121,6 +121,16 @@ def test_stream_reads_a_table_of_part_files(spark):
     assert rows(state.totals()) == rows(sales_jobs.company_monthly_sales(spark, DATA))
 
 
+def test_merged_buckets_keep_the_highest_version(spark):
+    schema, root = "id long, version int, text string", scratch(spark)
+    stored = spark.createDataFrame([(1, 1, "old"), (2, 5, "old"), (3, 2, "old")], schema)
+    incoming = spark.createDataFrame([(1, 2, "new"), (2, 4, "new"), (3, 2, "new"), (14, 1, "new")], schema)
+    folders = buckets.merge_buckets(stored, incoming, root, "id", "version", width=10)
+    assert sorted(folders) == ["0", "10"]
+    kept = sorted(tuple(r) for r in buckets.read_buckets(spark, folders, schema).collect())
+    assert kept == [(1, 2, "new"), (2, 5, "old"), (3, 2, "old"), (14, 1, "new")]
+
+
 def test_current_lines_merge_is_idempotent(spark):
     once = ledger_jobs.current_invoice_lines(spark, DATA)
     again = ledger_jobs.current_invoice_lines(spark, DATA)
