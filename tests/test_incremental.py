@@ -121,6 +121,17 @@ def test_stream_reads_a_table_of_part_files(spark):
     assert rows(state.totals()) == rows(sales_jobs.company_monthly_sales(spark, DATA))
 
 
+def test_waiting_files_rewrite_the_state_once(spark):
+    src = scratch(spark)
+    for name, parts in (("invoice_lines", 5), ("forecast_questions", 4)):
+        spark.read.parquet(os.path.join(DATA, f"{name}.parquet")).repartition(parts).write.parquet(os.path.join(src, f"{name}.parquet"))
+    for name in ("bs_months", "published_forecasts"):
+        shutil.copyfile(os.path.join(DATA, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    assert rows(jobs.streaming_monthly_sales(spark, src)) == rows(sales_jobs.company_monthly_sales(spark, DATA))
+    root = jobs.stream_root(spark, "streaming_monthly_sales", src, "invoice_lines")
+    assert MonthlySalesState(spark, os.path.join(root, "state"), calendar(spark, src)).marker()["batches"] == [0]
+
+
 def test_merged_buckets_keep_the_highest_version(spark):
     schema, root = "id long, version int, text string", scratch(spark)
     stored = spark.createDataFrame([(1, 1, "old"), (2, 5, "old"), (3, 2, "old")], schema)
