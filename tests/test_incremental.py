@@ -130,6 +130,9 @@ def test_waiting_files_rewrite_the_state_once(spark):
     assert rows(jobs.streaming_monthly_sales(spark, src)) == rows(sales_jobs.company_monthly_sales(spark, DATA))
     root = jobs.stream_root(spark, "streaming_monthly_sales", src, "invoice_lines")
     assert MonthlySalesState(spark, os.path.join(root, "state"), calendar(spark, src)).marker()["batches"] == [0]
+    assert jobs.streaming_question_answers(spark, src).count() == tables.forecast_questions(spark, DATA).count()
+    log = jobs.AnswerLog(spark, os.path.join(jobs.stream_root(spark, "streaming_question_answers", src, "forecast_questions"), "log"))
+    assert list(log.committed()) == ["0"]
 
 
 def test_merged_buckets_keep_the_highest_version(spark):
