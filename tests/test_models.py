@@ -49,6 +49,29 @@ def _training_rows(spark, x, y):
     return VectorAssembler(inputCols=names, outputCol="features").transform(df)
 
 
+def test_tree_shap_works_out_each_leaf_once_whatever_the_rows(monkeypatch):
+    """Values add up on paths of 12 features too, and the work on a leaf doesn't grow with the rows."""
+    depth, n = 12, 400
+    inner = np.arange(depth)
+    # A chain: node 2i splits on feature i, its left child is the leaf 2i + 1 and its right child goes on.
+    left, right = np.full(2 * depth + 1, -1), np.full(2 * depth + 1, -1)
+    left[2 * inner], right[2 * inner] = 2 * inner + 1, 2 * inner + 2
+    feature = np.where(left >= 0, np.arange(2 * depth + 1) // 2, -1)
+    cover = np.where(left >= 0, 2.0 ** (depth - np.arange(2 * depth + 1) // 2), 1.0)
+    cover[2 * inner + 1] = cover[2 * inner] / 2
+    tree = shap.TreeArrays(left, right, feature, np.zeros(2 * depth + 1), np.arange(2 * depth + 1.0), cover)
+    x = np.random.default_rng(5).normal(size=(n, depth))
+    patterns, shares = [], shap._shapley_shares
+    monkeypatch.setattr(shap, "_shapley_shares", lambda share, followed: patterns.append(followed.shape[1]) or shares(share, followed))
+    phi, phi3 = np.zeros((n, depth)), np.zeros((3 * n, depth))
+    shap.tree_shap(tree, np.repeat(x, 3, axis=0), phi3)
+    seen, patterns[:] = list(patterns), []
+    shap.tree_shap(tree, x, phi)
+    assert patterns == seen and len(seen) == depth + 1
+    np.testing.assert_array_equal(phi3[::3], phi)
+    np.testing.assert_allclose(phi.sum(axis=1) + tree.expected_value(), tree.predict(x), atol=1e-9)
+
+
 def test_tree_shap_matches_brute_force_and_adds_up(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 4))
