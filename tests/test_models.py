@@ -340,6 +340,16 @@ def test_networks_learn_the_same_from_any_partitions(spark, kind):
     assert neural.train(rows.where("false"), ["a", "b", "c"], "y", ["id"], kind, params, settings)[1] == []
 
 
+def test_large_networks_lay_out_their_rows_once(spark, monkeypatch):
+    """Steps beyond the first read cached arrays: none of them starts a new query over the table."""
+    rows = spark.range(60).selectExpr("id", "id / 60 AS a", "id / 30 AS y")
+    queries, lay_out = [], type(rows).mapInPandas
+    monkeypatch.setattr(type(rows), "mapInPandas", lambda frame, *args, **named: queries.append(1) or lay_out(frame, *args, **named))
+    settings = neural.Training(epochs=4, batches=2)
+    assert len(neural.train(rows, ["a"], "y", ["id"], "mlp", neural.mlp_init(1, (4,), 1), settings, 10)[1]) == 4
+    assert len(queries) == 1
+
+
 def test_dropout_draws_belong_to_the_row():
     key = np.arange(2000, dtype=np.uint64)
     draws = neural.RowDraws(key, 42, 3).random((2000, 3, 5))
