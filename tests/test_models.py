@@ -340,6 +340,19 @@ def test_networks_learn_the_same_from_any_partitions(spark, kind):
     assert neural.train(rows.where("false"), ["a", "b", "c"], "y", ["id"], kind, params, settings)[1] == []
 
 
+def test_recurrent_network_trains_in_the_precision_of_its_weights(spark):
+    """Single precision halves the time of a step; its gradient is that of double precision but for rounding."""
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(50, 3)), rng.normal(size=50)
+    single, double = (neural.lstm_init((6, 5), 1, dtype) for dtype in (np.float32, np.float64))
+    for mine, exact in zip(neural.lstm_loss_grad(single, x, y)[1], neural.lstm_loss_grad(double, x, y)[1]):
+        assert mine.dtype == np.float32
+        np.testing.assert_allclose(mine, exact, atol=1e-5)
+    rows = spark.createDataFrame([(i, *map(float, v), float(v[0])) for i, v in enumerate(x)], "id long, a double, b double, c double, y double")
+    weights, history = neural.train(rows, ["a", "b", "c"], "y", ["id"], "lstm", single, neural.Training(epochs=5, lr=0.02))
+    assert {w.dtype for w in weights} == {np.dtype(np.float32)} and history[-1] < history[0]
+
+
 def test_large_networks_lay_out_their_rows_once(spark, monkeypatch):
     """Steps beyond the first read cached arrays: none of them starts a new query over the table."""
     rows = spark.range(60).selectExpr("id", "id / 60 AS a", "id / 30 AS y")
