@@ -43,3 +43,14 @@ def test_deep_trees_are_those_grown_from_histograms_of_all_rows(spark, rows, tmp
     np.testing.assert_allclose(found, expected[keys], atol=1e-6)
     forest.save(spark, str(tmp_path / "forest"))
     np.testing.assert_array_equal(_predictions(DeepForest.load(spark, str(tmp_path / "forest")), rows.repartition(3)), found)
+
+
+def test_bundles_keep_deep_forests_in_parts(rows):
+    class Spec:
+        keys, features, target = ("series_id",), ["a"], "sales"
+
+    table = rows.selectExpr("id % 3 AS series_id", "CAST(id AS string) AS period", "label AS a", "label * 2 AS sales")
+    bundle = trees.fit_bundle(table, Spec, trees.ForestParams(n_trees=20, max_depth=20))
+    assert isinstance(bundle.model, DeepForest)
+    worst = bundle.predict(table).agg(F.avg(F.abs(F.col("prediction") - F.col("sales")))).first()[0]
+    assert worst < 0.2
